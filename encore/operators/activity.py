@@ -93,13 +93,9 @@ def unnamed_played_artists(plays: DataFrame, artists: DataFrame) -> DataFrame:
 def power_of_two_floor(value: Column) -> Column:
     """Largest power of two not above a positive integer, computed from
     log2 and corrected by one step either way against rounding."""
-    guess = F.shiftleft(F.lit(1).cast("bigint"), F.floor(F.log2(value)).cast("int"))
     v = value.cast("bigint")
-    return (
-        F.when(guess > v, F.shiftright(guess, 1))
-        .when(F.shiftleft(guess, 1) <= v, F.shiftleft(guess, 1))
-        .otherwise(guess)
-    )
+    guess = F.pow(F.lit(2.0), F.floor(F.log2(v))).cast("bigint")
+    return F.when(guess > v, guess / 2).when(guess * 2 <= v, guess * 2).otherwise(guess).cast("bigint")
 
 
 def play_count_distribution(plays: DataFrame) -> DataFrame:

@@ -32,9 +32,14 @@ def sum_strictly_before(
     Rows are range-partitioned on (group, order), so a hot group is cut into
     several order ranges in several tasks.  Each task takes running totals
     within its piece; a table with one row per (group, piece) supplies the
-    totals of the earlier pieces."""
+    totals of the earlier pieces.  The tagged rows are checkpointed to the
+    shared checkpoint folder (one write of the already-aggregated input)."""
     n = _parts(df, parts)
-    ranged = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_piece", F.spark_partition_id())
+    # The piece id comes from sampled range bounds; it is materialized once
+    # so both uses below see the same assignment, including after retries.
+    ranged = (
+        df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_piece", F.spark_partition_id()).checkpoint()
+    )
     within = Window.partitionBy("_piece", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
     piece_sums = ranged.groupBy(group, "_piece").agg(F.sum(value).alias("_piece_sum"))
