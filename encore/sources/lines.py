@@ -39,7 +39,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     files of moderate size (one file is one task); large archives should be
     landed once into the Parquet line layout instead.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.regexp_replace("value", r"\n\z", "")
