@@ -12,30 +12,26 @@ from pyspark.sql import functions as F
 
 from encore.sources.lines import describe_line, fail_unless
 
-# Three integer fields separated by single spaces; checked after trailing
-# spaces are removed.
-PLAY_LINE = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+\z"
+# Three integer fields separated by single spaces, then optional trailing
+# spaces.
+PLAY_LINE = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+ *\z"
 
 PLAY_COLUMNS = ("user_id", "artist_id", "play_count")
 
 
-def _fields(line: Column) -> tuple[Column, Column, Column, Column]:
-    body = F.rtrim(line)
-    parts = F.split(body, " ")
-    user = F.get(parts, 0).try_cast("int")
-    artist = F.get(parts, 1).try_cast("int")
-    count = F.get(parts, 2).try_cast("int")
-    well_formed = body.rlike(PLAY_LINE)
-    valid = F.coalesce(
-        well_formed & user.isNotNull() & artist.isNotNull() & count.isNotNull(),
-        F.lit(False),
-    )
-    return user, artist, count, valid
+def _values(line: Column) -> Column:
+    """The three fields as a struct of INTs (NULL where out of range)."""
+    parts = F.split(F.rtrim(line), " ")
+    return F.struct(*[F.get(parts, i).try_cast("int").alias(name) for i, name in enumerate(PLAY_COLUMNS)])
+
+
+def _in_range(values: Column) -> Column:
+    return values["user_id"].isNotNull() & values["artist_id"].isNotNull() & values["play_count"].isNotNull()
 
 
 def play_line_is_valid(line: Column) -> Column:
     """True when the line loads as a play row."""
-    return _fields(line)[3]
+    return F.coalesce(line.rlike(PLAY_LINE) & _in_range(_values(line)), F.lit(False))
 
 
 def parse_play_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -43,15 +39,18 @@ def parse_play_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame
 
     Repeated lines give repeated rows; nothing is merged, and zero or negative
     counts are kept.  With ``keep_position`` the ``file_name`` and ``line_no``
-    of each row's line are carried along (used for reproducible splits)."""
-    user, artist, count, valid = _fields(F.col("line"))
-    checked = lines.filter(
-        fail_unless(valid, F.concat(F.lit("malformed play line "), describe_line()))
-    )
-    cols = [user.alias("user_id"), artist.alias("artist_id"), count.alias("play_count")]
-    if keep_position:
-        cols += [F.col("file_name"), F.col("line_no")]
-    return checked.select(*cols)
+    of each row's line are carried along (used for reproducible splits).
+
+    The shape check is a filter, so it holds even when no column is read;
+    the 32-bit range check sits in the one projected struct the output
+    columns come from, so each line is split and cast once."""
+    message = F.concat(F.lit("malformed play line "), describe_line())
+    shaped = lines.filter(fail_unless(F.col("line").rlike(PLAY_LINE), message))
+    values = _values(F.col("line"))
+    typed = F.when(_in_range(values), values).otherwise(F.raise_error(message))
+    position = ["file_name", "line_no"] if keep_position else []
+    out = shaped.select(typed.alias("_play"), *position)
+    return out.select(*[F.col(f"_play.{name}").alias(name) for name in PLAY_COLUMNS], *position)
 
 
 def load_plays(lines: DataFrame) -> DataFrame:

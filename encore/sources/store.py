@@ -2,7 +2,7 @@
 
 Jobs publish their results as Parquet tables under a tables root.  The root is
 an argument of every writing function; ``tables_root(spark)`` gives the
-session's default: the ``encore.tables.dir`` setting if present, else Spark's
+session's default: the ``spark.encore.tables.dir`` setting if present, else Spark's
 warehouse directory.  On a cluster both name shared storage.
 
 Two layouts are used:
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 def tables_root(spark: SparkSession) -> str:
     """Default root for result tables in this session."""
-    root = spark.conf.get("encore.tables.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.encore.tables.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

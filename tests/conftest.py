@@ -23,7 +23,7 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session.conf.set("encore.tables.dir", tables)
+    session.conf.set("spark.encore.tables.dir", tables)
     yield session
 
 
