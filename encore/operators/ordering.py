@@ -6,6 +6,8 @@ same answers from range partitioning plus small per-partition offset tables:
 
 * ``sum_strictly_before`` - per group, the running total of a value over
   rows ordered strictly before each row;
+* ``chunked_position`` - per group, the position of a row by an integer
+  order, from per-chunk counts;
 * ``dense_index`` - number distinct integer ids 0..N-1 in ascending order
   without a global single-partition window.
 """
@@ -22,23 +24,14 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def sum_strictly_before(
-    df: DataFrame, group: str, order: str, value: str, out: str, parts: int | None = None
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same ``group`` whose
-    ``order`` is strictly lower.  Rows must be unique in (group, order) and
-    ``order`` non-null; NaN sorts above every number.
-
-    Rows are range-partitioned on (group, order), so a hot group is cut into
-    several order ranges in several tasks.  Each task takes running totals
-    within its piece; a table with one row per (group, piece) supplies the
-    totals of the earlier pieces.  The tagged rows are checkpointed to the
-    shared checkpoint folder (one write of the already-aggregated input)."""
-    n = _parts(df, parts)
+def _range_split_sum(df: DataFrame, group: str, order: str, value: str, out: str, parts: int) -> DataFrame:
+    """Running totals with groups cut into order ranges over ``parts`` tasks."""
     # The piece id comes from sampled range bounds; it is materialized once
     # so both uses below see the same assignment, including after retries.
     ranged = (
-        df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_piece", F.spark_partition_id()).checkpoint()
+        df.repartitionByRange(parts, F.col(group), F.col(order))
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint()
     )
     within = Window.partitionBy("_piece", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
@@ -54,6 +47,60 @@ def sum_strictly_before(
     )
 
 
+def sum_strictly_before(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    out: str,
+    parts: int | None = None,
+    split_above: int = 100_000,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``group`` whose
+    ``order`` is strictly lower.  Rows must be unique in (group, order) and
+    ``order`` non-null; NaN sorts above every number.
+
+    Groups of at most ``split_above`` rows take a plain window partitioned
+    by group (one bounded task each).  Larger groups are range-partitioned on
+    (group, order), so a hot group is cut into several order ranges in
+    several tasks; each task takes running totals within its piece, and a
+    table with one row per (group, piece) supplies the totals of the earlier
+    pieces.  Only the hot groups are checkpointed for that path."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > F.lit(int(split_above))).select(group)
+    before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)))
+
+    if hot.isEmpty():
+        return plain(df)
+    cold_rows = df.join(hot, group, "left_anti")
+    hot_rows = df.join(hot, group, "left_semi")
+    return plain(cold_rows).unionByName(_range_split_sum(hot_rows, group, order, value, out, _parts(df, parts)))
+
+
+def chunked_position(df: DataFrame, group: str, order: str, out: str, chunk: int) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group by an
+    integer ``order`` that is unique per group.
+
+    Rows are cut into chunks of ``chunk`` consecutive order values: a row's
+    position is its row number inside its chunk (a window over at most
+    ``chunk`` rows) plus the row count of the group's earlier chunks (a
+    window over one row per chunk)."""
+    width = F.lit(int(chunk)).cast("bigint")
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / width))
+    counts = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = chunked.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(order)))
+    return (
+        numbered.join(offsets, [group, "_chunk"], "inner")
+        .withColumn(out, F.col("_offset") + F.col("_r"))
+        .drop("_chunk", "_r", "_offset")
+    )
+
+
 def dense_index(ids: DataFrame, column: str, out: str = "idx", bucket_bits: int = 16) -> DataFrame:
     """Number the distinct values of an integer column 0..N-1 in ascending
     order.

@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import uniform_index
-from encore.operators.ordering import dense_index, sum_strictly_before
+from pyspark import StorageLevel
+
+from encore.operators.ordering import chunked_position, dense_index
 
 CHUNK = 4096
 
@@ -54,16 +56,21 @@ def draw_from_catalog(
     return chosen.join(indexed_catalog, "idx", "inner").select("user_id", "j", "artist_id")
 
 
-def keep_first_accepted(draws: DataFrame, rejects: DataFrame, quota: DataFrame) -> DataFrame:
+def keep_first_accepted(draws: DataFrame, rejects: DataFrame, quota: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Reject draws of a user's own artists and keep the first n accepted by
     attempt order.  ``quota`` is ``(user_id, n)``; the rank among accepted
-    draws comes from a range-partitioned running count, not a per-user
-    window."""
+    draws comes from per-chunk counts of the attempt index, never from a
+    window over a whole user."""
     accepted = draws.join(rejects.select("user_id", "artist_id").distinct(), ["user_id", "artist_id"], "left_anti")
-    ranked = sum_strictly_before(accepted.withColumn("_one", F.lit(1)), "user_id", "j", "_one", "_earlier")
+    return first_accepted(accepted, quota, chunk)
+
+
+def first_accepted(accepted: DataFrame, quota: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """The first n accepted draws ``(user_id, artist_id, j)`` per user."""
+    ranked = chunked_position(accepted, "user_id", "j", "_position", chunk)
     return (
         ranked.join(quota, "user_id", "inner")
-        .filter(F.col("_earlier") < F.col("n"))
+        .filter(F.col("_position") <= F.col("n"))
         .select("user_id", "artist_id", "j")
     )
 
@@ -79,42 +86,48 @@ def sample_negatives(
     ``positives`` (held-out ``(user_id, artist_id)`` rows, repeats allowed).
 
     Artists may repeat and a user's training artists may be drawn; only the
-    user's own held-out artists are rejected."""
-    indexed = dense_index(catalog, "artist_id").checkpoint()
-    size = indexed.select(F.count(F.lit(1))).first()[0]
-    held_out = positives.select("user_id", "artist_id").distinct().checkpoint()
-    quota = held_out.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    user's own held-out artists are rejected.  The indexed catalogue and the
+    users' held-out sets are persisted for the rounds (both are
+    deterministic, so lost blocks are recomputed identically); the draws
+    are checkpointed whenever a top-up round extends them."""
+    keep = StorageLevel.MEMORY_AND_DISK
+    indexed = dense_index(catalog, "artist_id").persist(keep)
+    size = indexed.count()
+    held_out = positives.select("user_id", "artist_id").distinct().persist(keep)
+    quota = held_out.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist(keep)
     if size == 0:
         return held_out.limit(0).select("user_id", "artist_id")
-
     big_n = F.lit(int(size)).cast("bigint")
+    width = max(int(chunk), -(-int(size) // 16384))
 
     def pick(user: Column, j: Column) -> Column:
         return uniform_index(seed, "negative", big_n, user, j)
 
+    def accepted_draws(ranges: DataFrame) -> DataFrame:
+        draws = draw_from_catalog(attempt_rows(ranges, width), indexed, pick)
+        return draws.join(held_out, ["user_id", "artist_id"], "left_anti")
+
     first_budget = F.least(
         big_n,
         F.ceil(F.col("n") * 2 * big_n / F.greatest(big_n - F.col("n"), F.lit(1))).cast("bigint") + 16,
     )
     ranges = quota.select("user_id", "n", F.lit(0).cast("bigint").alias("lo"), first_budget.alias("hi"))
-    draws = draw_from_catalog(attempt_rows(ranges, chunk), indexed, pick).checkpoint()
+    accepted = accepted_draws(ranges).persist(keep)
     for _ in range(max_rounds):
-        accepted = draws.join(held_out, ["user_id", "artist_id"], "left_anti")
         got = accepted.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
         short = (
             ranges.join(got, "user_id", "left")
             .filter((F.coalesce(F.col("_got"), F.lit(0)) < F.col("n")) & (F.col("hi") < big_n))
             .select("user_id", "n", F.col("hi").alias("lo"), F.least(big_n, F.col("hi") * 4).alias("hi"))
-            .checkpoint()
+            .persist(keep)
         )
         if short.isEmpty():
             break
-        more = draw_from_catalog(attempt_rows(short, chunk), indexed, pick)
-        draws = draws.unionByName(more).checkpoint()
+        accepted = accepted.unionByName(accepted_draws(short)).checkpoint()
         ranges = ranges.join(short.select("user_id", F.col("hi").alias("_hi")), "user_id", "left").select(
             "user_id", "n", "lo", F.coalesce(F.col("_hi"), F.col("hi")).alias("hi")
         ).checkpoint()
-    return keep_first_accepted(draws, held_out, quota).select("user_id", "artist_id")
+    return first_accepted(accepted, quota, width).select("user_id", "artist_id")
 
 
 def flat_map_groups(

@@ -66,7 +66,7 @@ def test_running_sum_splits_a_hot_group(spark):
     rng = random.Random(7)
     rows = [(0, float(i), rng.randint(0, 3)) for i in range(3000)] + [(u, float(i), 1) for u in (1, 2) for i in range(5)]
     df = spark.createDataFrame(rows, "g INT, o DOUBLE, v INT")
-    got = {(r["g"], r["o"]): r["below"] for r in sum_strictly_before(df, "g", "o", "v", "below", parts=16).collect()}
+    got = {(r["g"], r["o"]): r["below"] for r in sum_strictly_before(df, "g", "o", "v", "below", parts=16, split_above=100).collect()}
     running = {}
     for g, o, v in sorted(rows):
         got_below = got[(g, o)]

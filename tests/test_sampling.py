@@ -41,6 +41,17 @@ def test_matches_sequential_rule(spark):
     assert got == sequential(spark, held, catalog_ids, 5)
 
 
+def test_chunked_position_counts_across_chunks(spark):
+    from encore.operators.ordering import chunked_position
+
+    rows = [(0, j) for j in range(0, 300, 3)] + [(1, j) for j in (5, 2, 900)]
+    df = spark.createDataFrame(rows, "user_id INT, j BIGINT")
+    got = {(r["user_id"], r["j"]): r["pos"] for r in chunked_position(df, "user_id", "j", "pos", 7).collect()}
+    for g in (0, 1):
+        ordered = sorted(j for u, j in rows if u == g)
+        assert [got[(g, j)] for j in ordered] == list(range(1, len(ordered) + 1))
+
+
 def test_dense_index_is_ascending_and_gapless(spark):
     ids = [5, -3, 70000, 65536, 65535, 1 << 20, 5, 9]
     df = spark.createDataFrame([(i,) for i in ids], "artist_id INT")
