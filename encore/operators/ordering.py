@@ -55,6 +55,7 @@ def sum_strictly_before(
     out: str,
     parts: int | None = None,
     split_above: int = 100_000,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``group`` whose
     ``order`` is strictly lower.  Rows must be unique in (group, order) and
@@ -65,7 +66,13 @@ def sum_strictly_before(
     (group, order), so a hot group is cut into several order ranges in
     several tasks; each task takes running totals within its piece, and a
     table with one row per (group, piece) supplies the totals of the earlier
-    pieces.  Only the hot groups are checkpointed for that path."""
+    pieces.
+
+    Unless ``materialized`` says the caller already did, the input is
+    checkpointed first (it is typically an aggregate, far smaller than the
+    raw data), so deciding which groups are hot does not compute it twice."""
+    if not materialized:
+        df = df.checkpoint()
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.filter(F.col("_rows") > F.lit(int(split_above))).select(group)
     before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,22 +87,23 @@ def sum_strictly_before(
     return plain(cold_rows).unionByName(_range_split_sum(hot_rows, group, order, value, out, _parts(df, parts)))
 
 
-def chunked_position(df: DataFrame, group: str, order: str, out: str, chunk: int) -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its group by an
-    integer ``order`` that is unique per group.
+def chunked_position(df: DataFrame, group: str | list[str], order: str, out: str, chunk: int) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group (one
+    or more key columns) by an integer ``order`` that is unique per group.
 
     Rows are cut into chunks of ``chunk`` consecutive order values: a row's
     position is its row number inside its chunk (a window over at most
     ``chunk`` rows) plus the row count of the group's earlier chunks (a
     window over one row per chunk)."""
+    keys = [group] if isinstance(group, str) else list(group)
     width = F.lit(int(chunk)).cast("bigint")
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / width))
-    counts = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = chunked.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(order)))
+    counts = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = chunked.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
     return (
-        numbered.join(offsets, [group, "_chunk"], "inner")
+        numbered.join(offsets, [*keys, "_chunk"], "inner")
         .withColumn(out, F.col("_offset") + F.col("_r"))
         .drop("_chunk", "_r", "_offset")
     )

@@ -31,29 +31,32 @@ from encore.operators.ordering import chunked_position, dense_index
 CHUNK = 4096
 
 
-def attempt_rows(ranges: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """Expand ``(user_id, lo, hi)`` to one row ``(user_id, j)`` per attempt
+def attempt_rows(ranges: DataFrame, chunk: int = CHUNK, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Expand ``(*keys, lo, hi)`` to one row ``(*keys, j)`` per attempt
     ``lo <= j < hi``, chunk by chunk so no task expands a whole hot user."""
     c = F.lit(int(chunk)).cast("bigint")
     chunks = ranges.filter(F.col("hi") > F.col("lo")).select(
-        "user_id",
+        *keys,
         "lo",
         "hi",
         F.explode(F.sequence(F.floor(F.col("lo") / c), F.floor((F.col("hi") - 1) / c))).alias("_chunk"),
     )
-    spread = chunks.repartition("user_id", "_chunk")
+    spread = chunks.repartition(*keys, "_chunk")
     start = F.greatest(F.col("lo"), F.col("_chunk") * c)
     stop = F.least(F.col("hi"), F.col("_chunk") * c + c) - 1
-    return spread.select("user_id", F.explode(F.sequence(start, stop)).alias("j"))
+    return spread.select(*keys, F.explode(F.sequence(start, stop)).alias("j"))
 
 
 def draw_from_catalog(
-    attempts: DataFrame, indexed_catalog: DataFrame, pick: Callable[[Column, Column], Column]
+    attempts: DataFrame,
+    indexed_catalog: DataFrame,
+    pick: Callable[[Column, Column], Column],
+    keys: tuple[str, ...] = ("user_id",),
 ) -> DataFrame:
     """Map each attempt to a catalogue artist: ``pick(user_id, j)`` gives a
     catalogue index, joined to ``indexed_catalog(artist_id, idx)``."""
-    chosen = attempts.select("user_id", "j", pick(F.col("user_id"), F.col("j")).alias("idx"))
-    return chosen.join(indexed_catalog, "idx", "inner").select("user_id", "j", "artist_id")
+    chosen = attempts.select(*keys, "j", pick(F.col("user_id"), F.col("j")).alias("idx"))
+    return chosen.join(indexed_catalog, "idx", "inner").select(*keys, "j", "artist_id")
 
 
 def keep_first_accepted(draws: DataFrame, rejects: DataFrame, quota: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -65,13 +68,15 @@ def keep_first_accepted(draws: DataFrame, rejects: DataFrame, quota: DataFrame,
     return first_accepted(accepted, quota, chunk)
 
 
-def first_accepted(accepted: DataFrame, quota: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """The first n accepted draws ``(user_id, artist_id, j)`` per user."""
-    ranked = chunked_position(accepted, "user_id", "j", "_position", chunk)
+def first_accepted(
+    accepted: DataFrame, quota: DataFrame, chunk: int = CHUNK, keys: tuple[str, ...] = ("user_id",)
+) -> DataFrame:
+    """The first n accepted draws ``(*keys, artist_id, j)`` per key."""
+    ranked = chunked_position(accepted, list(keys), "j", "_position", chunk)
     return (
         ranked.join(quota, "user_id", "inner")
         .filter(F.col("_position") <= F.col("n"))
-        .select("user_id", "artist_id", "j")
+        .select(*keys, "artist_id", "j")
     )
 
 
@@ -81,53 +86,68 @@ def sample_negatives(
     seed: int = 42,
     chunk: int = CHUNK,
     max_rounds: int = 32,
+    samples: int | None = None,
 ) -> DataFrame:
     """Sampled negatives ``(user_id, artist_id)`` for every user in
     ``positives`` (held-out ``(user_id, artist_id)`` rows, repeats allowed).
 
     Artists may repeat and a user's training artists may be drawn; only the
-    user's own held-out artists are rejected.  The indexed catalogue and the
-    users' held-out sets are persisted for the rounds (both are
-    deterministic, so lost blocks are recomputed identically); the draws
-    are checkpointed whenever a top-up round extends them."""
+    user's own held-out artists are rejected.
+
+    With ``samples=k`` the result is k independent samples in one job, as
+    ``(sample, user_id, artist_id)``; sample s uses seed ``seed + s``, so
+    sample 0 equals the single sample of the same seed.  Evaluations that
+    each need fresh negatives share one distributed draw instead of k.
+
+    The indexed catalogue and the users' held-out sets are persisted for
+    the rounds (both are deterministic, so lost blocks are recomputed
+    identically); the draws are checkpointed whenever a top-up round
+    extends them."""
     keep = StorageLevel.MEMORY_AND_DISK
+    keys = ("sample", "user_id")
     indexed = dense_index(catalog, "artist_id").persist(keep)
     size = indexed.count()
     held_out = positives.select("user_id", "artist_id").distinct().persist(keep)
     quota = held_out.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist(keep)
-    if size == 0:
-        return held_out.limit(0).select("user_id", "artist_id")
+    n_samples = 1 if samples is None else int(samples)
+    if size == 0 or n_samples <= 0:
+        empty = held_out.limit(0).select(F.lit(0).alias("sample"), "user_id", "artist_id")
+        return empty if samples is not None else empty.drop("sample")
     big_n = F.lit(int(size)).cast("bigint")
     width = max(int(chunk), -(-int(size) // 16384))
 
     def pick(user: Column, j: Column) -> Column:
-        return uniform_index(seed, "negative", big_n, user, j)
+        return uniform_index(F.lit(int(seed)) + F.col("sample"), "negative", big_n, user, j)
 
     def accepted_draws(ranges: DataFrame) -> DataFrame:
-        draws = draw_from_catalog(attempt_rows(ranges, width), indexed, pick)
+        draws = draw_from_catalog(attempt_rows(ranges, width, keys), indexed, pick, keys)
         return draws.join(held_out, ["user_id", "artist_id"], "left_anti")
 
     first_budget = F.least(
         big_n,
         F.ceil(F.col("n") * 2 * big_n / F.greatest(big_n - F.col("n"), F.lit(1))).cast("bigint") + 16,
     )
-    ranges = quota.select("user_id", "n", F.lit(0).cast("bigint").alias("lo"), first_budget.alias("hi"))
+    sample_ids = F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("sample")
+    ranges = quota.select(sample_ids, "user_id", "n", F.lit(0).cast("bigint").alias("lo"), first_budget.alias("hi"))
     accepted = accepted_draws(ranges).persist(keep)
     for _ in range(max_rounds):
-        got = accepted.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
+        got = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
         short = (
-            ranges.join(got, "user_id", "left")
+            ranges.join(got, list(keys), "left")
             .filter((F.coalesce(F.col("_got"), F.lit(0)) < F.col("n")) & (F.col("hi") < big_n))
-            .select("user_id", "n", F.col("hi").alias("lo"), F.least(big_n, F.col("hi") * 4).alias("hi"))
+            .select(*keys, "n", F.col("hi").alias("lo"), F.least(big_n, F.col("hi") * 4).alias("hi"))
             .persist(keep)
         )
         if short.isEmpty():
             break
         accepted = accepted.unionByName(accepted_draws(short)).checkpoint()
-        ranges = ranges.join(short.select("user_id", F.col("hi").alias("_hi")), "user_id", "left").select(
-            "user_id", "n", "lo", F.coalesce(F.col("_hi"), F.col("hi")).alias("hi")
+        ranges = ranges.join(short.select(*keys, F.col("hi").alias("_hi")), list(keys), "left").select(
+            *keys, "n", "lo", F.coalesce(F.col("_hi"), F.col("hi")).alias("hi")
         ).checkpoint()
-    return first_accepted(accepted, quota, width).select("user_id", "artist_id")
+    result = first_accepted(accepted, quota, width, keys)
+    if samples is None:
+        return result.select("user_id", "artist_id")
+    return result.select("sample", "user_id", "artist_id")
 
 
 def flat_map_groups(

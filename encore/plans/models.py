@@ -102,18 +102,23 @@ def evaluate_recommenders(
 ) -> DataFrame:
     """Random split, popularity-baseline AUC, then the AUC of one ALS model
     per grid point, ranked.  The split is computed once and checkpointed, so
-    both sides are reused by every fit and evaluation; each evaluation draws
-    fresh negatives from the catalogue of all canonical plays."""
+    both sides are reused by every fit and evaluation.  Each evaluation has
+    its own fresh negative sample from the catalogue of all canonical plays;
+    the nine samples are drawn in one batched job."""
     canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
     tagged = split_plays(canonical, validation_fraction, seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
     catalog = activity.artist_catalog(tagged).checkpoint()
     train = side(tagged, TRAIN)
     held_out = side(tagged, VALIDATION).select("user_id", "artist_id")
     popularity = training_popularity(train)
-    baseline_negatives = sample_negatives(held_out, catalog, seed=seed)
+    negatives = sample_negatives(held_out, catalog, seed=seed, samples=1 + len(grid)).checkpoint()
+    baseline_negatives = negatives.filter(F.col("sample") == 0).select("user_id", "artist_id")
     baseline = evaluate_auc(held_out, baseline_negatives, lambda pairs: score_by_popularity(pairs, popularity))
     baseline_auc = float(baseline.first()["auc"])
-    ranked = grid_search_als(train, held_out, catalog, grid=grid, seed=seed, blocks=blocks)
+    grid_negatives = negatives.filter(F.col("sample") > 0).select(
+        (F.col("sample") - 1).alias("sample"), "user_id", "artist_id"
+    )
+    ranked = grid_search_als(train, held_out, catalog, grid=grid, seed=seed, blocks=blocks, negatives=grid_negatives)
     als_rows = ranked.select(F.lit("als").alias("model"), "rank", "reg_param", "alpha", "auc", "position")
     base_row = spark.createDataFrame(
         [("popularity", None, None, None, baseline_auc, None)],

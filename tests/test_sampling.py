@@ -57,3 +57,13 @@ def test_dense_index_is_ascending_and_gapless(spark):
     df = spark.createDataFrame([(i,) for i in ids], "artist_id INT")
     got = sorted((r["idx"], r["artist_id"]) for r in dense_index(df, "artist_id").collect())
     assert got == list(enumerate(sorted(set(ids))))
+
+
+def test_batched_samples_match_single_draws(spark):
+    held = [(1, 100), (2, 105), (2, 106)] + [(3, a) for a in range(100, 120)]
+    held_df = spark.createDataFrame(held, "user_id INT, artist_id INT")
+    catalog = spark.createDataFrame([(a,) for a in range(100, 140)], "artist_id INT")
+    batched = sample_negatives(held_df, catalog, seed=11, samples=3, chunk=8).collect()
+    for s in range(3):
+        single = sorted(tuple(r) for r in sample_negatives(held_df, catalog, seed=11 + s, chunk=8).collect())
+        assert sorted((r["user_id"], r["artist_id"]) for r in batched if r["sample"] == s) == single
