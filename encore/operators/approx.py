@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_artist_listeners(plays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct listeners per artist (HyperLogLog++ with relative
-    standard deviation ``rsd``).  Artists estimated below ``exact_below`` are
-    recounted exactly from their own plays, so small artists are exact and
-    only the large ones carry sketch error."""
-    est = plays.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
+def approx_artist_listeners(plays: DataFrame, lg_config_k: int = 13, exact_below: int = 200) -> DataFrame:
+    """Estimated distinct listeners per artist.
+
+    Each artist gets a mergeable HyperLogLog sketch (Apache DataSketches,
+    2**lg_config_k buckets: relative standard error about
+    1.04 / sqrt(2**lg_config_k), 1.15% at the default).  Sketches stay small
+    for small artists and are combined map-side, so the shuffle carries
+    sketches, never (artist, user) pairs.  Artists estimated below
+    ``exact_below`` are recounted exactly from their own plays, so small
+    artists are exact and only large ones carry sketch error."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+    est = plays.groupBy("artist_id").agg(sketch.alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select("artist_id")
     exact = (
         plays.join(small, "artist_id", "left_semi")
@@ -41,11 +47,13 @@ def approx_user_play_quantiles(
     return zipped.select(F.col("_z.q").cast("double").alias("q"), F.col("_z.value").cast("bigint").alias("value"))
 
 
-def approx_distinct_artists(plays: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct artists and users in one pass."""
+def approx_distinct_artists(plays: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct artists and users in one pass, from two
+    HyperLogLog sketches (relative standard error about 0.4% at the
+    default size)."""
     return plays.agg(
-        F.approx_count_distinct("artist_id", rsd).cast("bigint").alias("artists_est"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", lg_config_k)).cast("bigint").alias("artists_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("bigint").alias("users_est"),
     )
 
 
