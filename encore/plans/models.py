@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import activity, lookup
-from encore.operators.als import factor_tables, item_factors, recommend_all_users as all_users_top_k
+from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
 from encore.operators.evaluation import evaluate_auc
 from encore.operators.recommend import name_recommendations, recommend_top_k

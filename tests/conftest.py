@@ -29,7 +29,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(data_root(), os.environ.get("ENCORE_TEST_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

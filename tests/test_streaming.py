@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from encore.operators.aliases import resolve_aliases
-from encore.operators.names import latest_artist_names
+from encore.operators.names import latest_artist_names, merge_artist_names
 from encore.sources.aliases import load_aliases
 from encore.sources.artists import parse_artist_lines
-from encore.sources.plays import load_plays
 from encore.streaming import jobs
 from helpers import lines
 
@@ -90,9 +89,6 @@ def test_stream_alias_resolution_equals_batch(spark):
 def test_batch_name_merge_is_order_free(spark):
     a = spark.createDataFrame(as_rows(["10\tA", "11\tB"], "a/0000.txt"), lines(spark, []).schema)
     b = spark.createDataFrame(as_rows(["10\tC"], "a/0001.txt"), lines(spark, []).schema)
-    from encore.operators.names import merge_artist_names
-
     step = merge_artist_names(merge_artist_names(None, parse_artist_lines(a, True)), parse_artist_lines(b, True))
     once = latest_artist_names(parse_artist_lines(a.unionByName(b), True))
     assert sorted(tuple(r) for r in step.collect()) == sorted(tuple(r) for r in once.collect())
-    assert load_plays is not None
