@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.ordering import top_k_per_group
+
 
 def _total_plays() -> Column:
     return F.sum(F.col("play_count").cast("bigint"))
@@ -158,3 +160,13 @@ def dataset_summary(raw_plays: DataFrame, alias_map: DataFrame, artists: DataFra
         artist_rows.alias("artist_rows"),
         named.alias("named_artists"),
     )
+
+
+def user_top_artists(plays: DataFrame, k: int = 3) -> DataFrame:
+    """Each user's k most played artists by total plays (ties by artist id):
+    ``(user_id, position, artist_id, total_plays)``.  Plays are merged per
+    (user, artist) first, then ranked with a two-stage top-k, so the guest
+    account's artists are ranked by many tasks."""
+    totals = plays.groupBy("user_id", "artist_id").agg(_total_plays().alias("total_plays"))
+    top = top_k_per_group(totals, "user_id", "total_plays", "artist_id", k)
+    return top.select("user_id", "position", "artist_id", "total_plays")

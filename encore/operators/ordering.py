@@ -127,3 +127,20 @@ def dense_index(ids: DataFrame, column: str, out: str = "idx", bucket_bits: int
     return ranked.join(offsets, "_bucket", "inner").select(
         column, (F.col("_offset") + F.col("_rank")).cast("bigint").alias(out)
     )
+
+
+def top_k_per_group(
+    df: DataFrame, group: str, score: str, tiebreak: str, k: int, buckets: int = 64
+) -> DataFrame:
+    """Add ``position`` and keep each group's k rows with the highest
+    ``score`` (ties by ascending ``tiebreak``).
+
+    Two stages, so a hot group never sits in one window: rows are first
+    ranked within (group, hash bucket of the tiebreak) and cut to k there;
+    the survivors, at most k per bucket, are ranked within the group."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(int(buckets))))
+    order = [F.desc(score), F.asc(tiebreak)]
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order)))
+    survivors = first.filter(F.col("_r") <= k).drop("_r", "_salt")
+    ranked = survivors.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return ranked.filter(F.col("position") <= k)

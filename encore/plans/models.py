@@ -9,7 +9,7 @@ from encore.operators import activity, lookup
 from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
 from encore.operators.evaluation import evaluate_auc
-from encore.operators.recommend import name_recommendations, recommend_top_k
+from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items
 from encore.operators.sampling import sample_negatives
 from encore.operators.scoring import score_by_popularity, training_popularity
 from encore.operators.split import TRAIN, VALIDATION, side, split_plays
@@ -125,3 +125,42 @@ def evaluate_recommenders(
         "model STRING, rank INT, reg_param DOUBLE, alpha DOUBLE, auc DOUBLE, position INT",
     )
     return base_row.unionByName(als_rows)
+
+
+def similar_artists(
+    spark: SparkSession,
+    data_dir: str,
+    artist_id: int | None = None,
+    k: int = 10,
+    seed: int = 42,
+    blocks: int | None = None,
+) -> DataFrame:
+    """Artists most like one artist by cosine similarity of ALS factors
+    (rank 10, regularization 1.0, alpha 40, all canonical plays), named:
+    ``(position, artist_id, similarity, name)``.  Without ``artist_id`` the
+    artist with the most play rows is used (ties by lowest id)."""
+    canonical = inputs.canonical_plays(spark, data_dir)
+    if artist_id is None:
+        target = activity.artist_totals(canonical).orderBy(F.desc("play_rows"), F.asc("artist_id")).limit(1)
+    else:
+        target = spark.range(1).select(F.lit(int(artist_id)).alias("artist_id"))
+    model = fit(canonical, rank=10, reg_param=1.0, alpha=40.0, seed=seed, blocks=blocks)
+    with released(model) as fitted:
+        top = similar_items(item_factors(fitted), target, k).checkpoint()
+    names = inputs.artist_names(spark, data_dir).select("artist_id", "name")
+    return top.join(names, "artist_id", "left").select("position", "artist_id", "similarity", "name")
+
+
+def recommendation_coverage(
+    spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, blocks: int | None = None
+) -> DataFrame:
+    """Catalogue coverage of every training user's ALS top-k (rank 10,
+    regularization 1.0, alpha 40): one row with users, distinct recommended
+    artists, catalogue size, coverage and the share of slots taken by the
+    top one and top ten artists.  Low coverage and high shares mean the
+    model collapses onto popular artists."""
+    canonical = inputs.canonical_plays(spark, data_dir)
+    model = fit(canonical, rank=10, reg_param=1.0, alpha=40.0, seed=seed, blocks=blocks)
+    with released(model) as fitted:
+        recs = all_users_top_k(fitted, k).checkpoint()
+    return coverage(recs, activity.artist_catalog(canonical)).checkpoint()

@@ -254,3 +254,14 @@ WHERE artist_id IN (SELECT artist_id FROM canonical WHERE user_id = {GUEST_USER}
 """
 
 POSITIVE_PAIRS = PRELUDE + "SELECT user_id, artist_id FROM canonical"
+
+USER_TOP_ARTISTS = PRELUDE + """
+SELECT user_id, CAST(position AS INTEGER) AS position, artist_id, total_plays FROM (
+  SELECT user_id, artist_id, total_plays,
+         row_number() OVER (PARTITION BY user_id ORDER BY total_plays DESC, artist_id) AS position
+  FROM (
+    SELECT user_id, artist_id, CAST(sum(play_count) AS BIGINT) AS total_plays
+    FROM canonical GROUP BY user_id, artist_id
+  )
+) WHERE position <= 3
+"""

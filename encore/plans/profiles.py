@@ -116,6 +116,11 @@ def user_played_artist_names(spark: SparkSession, data_dir: str, user_id: int =
     )
 
 
+def user_top_artists(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each user's k most played canonical artists."""
+    return activity.user_top_artists(inputs.canonical_plays(spark, data_dir), k)
+
+
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.positive_pairs(inputs.canonical_plays(spark, data_dir))
 

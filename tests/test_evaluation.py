@@ -72,3 +72,14 @@ def test_running_sum_splits_a_hot_group(spark):
         got_below = got[(g, o)]
         assert got_below == running.get(g, 0)
         running[g] = running.get(g, 0) + v
+
+
+def test_top_k_per_group_splits_and_ranks(spark):
+    from encore.operators.ordering import top_k_per_group
+
+    rows = [(0, a, (a * 37) % 101) for a in range(2000)] + [(1, a, 5) for a in range(4)]
+    df = spark.createDataFrame(rows, "g INT, a INT, s INT")
+    got = {(r["g"], r["position"]): r["a"] for r in top_k_per_group(df, "g", "s", "a", 3, buckets=8).collect()}
+    for g in (0, 1):
+        best = sorted((-s, a) for gg, a, s in rows if gg == g)[:3]
+        assert [got[(g, p)] for p in (1, 2, 3)] == [a for _, a in best]
