@@ -99,10 +99,11 @@ def sample_negatives(
     sample 0 equals the single sample of the same seed.  Evaluations that
     each need fresh negatives share one distributed draw instead of k.
 
-    The indexed catalogue and the users' held-out sets are persisted for
-    the rounds (both are deterministic, so lost blocks are recomputed
-    identically); the draws are checkpointed whenever a top-up round
-    extends them."""
+    The indexed catalogue, the users' held-out sets and the accepted draws
+    are persisted for the rounds (all deterministic, so lost blocks are
+    recomputed identically); the draws are checkpointed whenever a top-up
+    round extends them.  The result is checkpointed and the intermediates
+    released before returning."""
     keep = StorageLevel.MEMORY_AND_DISK
     keys = ("sample", "user_id")
     indexed = dense_index(catalog, "artist_id").persist(keep)
@@ -111,7 +112,9 @@ def sample_negatives(
     quota = held_out.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist(keep)
     n_samples = 1 if samples is None else int(samples)
     if size == 0 or n_samples <= 0:
-        empty = held_out.limit(0).select(F.lit(0).alias("sample"), "user_id", "artist_id")
+        empty = held_out.limit(0).select(F.lit(0).alias("sample"), "user_id", "artist_id").checkpoint()
+        for frame in (indexed, held_out, quota):
+            frame.unpersist()
         return empty if samples is not None else empty.drop("sample")
     big_n = F.lit(int(size)).cast("bigint")
     width = max(int(chunk), -(-int(size) // 16384))
@@ -130,6 +133,7 @@ def sample_negatives(
     sample_ids = F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("sample")
     ranges = quota.select(sample_ids, "user_id", "n", F.lit(0).cast("bigint").alias("lo"), first_budget.alias("hi"))
     accepted = accepted_draws(ranges).persist(keep)
+    persisted = [indexed, held_out, quota, accepted]
     for _ in range(max_rounds):
         got = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
         short = (
@@ -138,13 +142,16 @@ def sample_negatives(
             .select(*keys, "n", F.col("hi").alias("lo"), F.least(big_n, F.col("hi") * 4).alias("hi"))
             .persist(keep)
         )
+        persisted.append(short)
         if short.isEmpty():
             break
         accepted = accepted.unionByName(accepted_draws(short)).checkpoint()
         ranges = ranges.join(short.select(*keys, F.col("hi").alias("_hi")), list(keys), "left").select(
             *keys, "n", "lo", F.coalesce(F.col("_hi"), F.col("hi")).alias("hi")
         ).checkpoint()
-    result = first_accepted(accepted, quota, width, keys)
+    result = first_accepted(accepted, quota, width, keys).checkpoint()
+    for frame in persisted:
+        frame.unpersist()
     if samples is None:
         return result.select("user_id", "artist_id")
     return result.select("sample", "user_id", "artist_id")

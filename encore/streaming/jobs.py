@@ -89,7 +89,9 @@ def stream_artist_totals(
     stream-static join)."""
     ck, out = _where(spark, data_dir, "artist_totals", checkpoint, table)
     parsed = parse_play_lines(_source(spark, data_dir, PLAY_LINES, max_files))
-    canonical = canonicalize_plays(parsed, inputs.alias_map(spark, data_dir))
+    # The static side is resolved once and materialized, not re-derived
+    # from the alias lines in every micro-batch.
+    canonical = canonicalize_plays(parsed, inputs.alias_map(spark, data_dir).checkpoint())
     finish(upsert_deltas(_totals(canonical, "artist_id"), out, ck))
     return read_upserted(
         spark, out, ["artist_id"], ["batch"], "artist_id INT, play_rows BIGINT, total_plays BIGINT"
