@@ -141,12 +141,11 @@ def similar_artists(
     artist with the most play rows is used (ties by lowest id)."""
     canonical = inputs.canonical_plays(spark, data_dir)
     if artist_id is None:
-        target = activity.artist_totals(canonical).orderBy(F.desc("play_rows"), F.asc("artist_id")).limit(1)
-    else:
-        target = spark.range(1).select(F.lit(int(artist_id)).alias("artist_id"))
+        busiest = activity.artist_totals(canonical).orderBy(F.desc("play_rows"), F.asc("artist_id")).first()
+        artist_id = busiest["artist_id"] if busiest is not None else 0
     model = fit(canonical, rank=10, reg_param=1.0, alpha=40.0, seed=seed, blocks=blocks)
     with released(model) as fitted:
-        top = similar_items(item_factors(fitted), target, k).checkpoint()
+        top = similar_items(item_factors(fitted), artist_id, k).checkpoint()
     names = inputs.artist_names(spark, data_dir).select("artist_id", "name")
     return top.join(names, "artist_id", "left").select("position", "artist_id", "similarity", "name")
 
