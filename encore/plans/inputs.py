@@ -28,7 +28,8 @@ def output_root(spark: SparkSession, data_dir: str, tables: str | None = None) -
 
 
 def play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, PLAY_LINES)
+    """The play lines, spread over the cluster if the scan is too narrow."""
+    return read_lines(spark, data_dir, PLAY_LINES, spread=True)
 
 
 def artist_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed line table (Parquet) with its three columns."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*LINE_COLUMNS)
+def read_lines(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one landed line table (Parquet) with its three columns.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster's
+    default parallelism (a few large files or row groups) is hash-partitioned
+    on the line identity, so parsing and map-side aggregation run on every
+    core.  A scan with enough partitions is left as it is: a large input is
+    never reshuffled."""
+    lines = spark.read.parquet(table_path(data_dir, name)).select(*LINE_COLUMNS)
+    if spread:
+        target = int(spark.sparkContext.defaultParallelism)
+        if lines.rdd.getNumPartitions() < target:
+            lines = lines.repartition(target, "file_name", "line_no")
+    return lines
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
