@@ -54,13 +54,8 @@ def canonicalize_plays(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
     split; the map side has one row per key."""
     mapping = alias_map.select(F.col("bad_id").alias("artist_id"), F.col("good_id").alias("_canonical"))
     joined = plays.join(mapping, "artist_id", "left")
-    cols = [c for c in plays.columns]
-    return joined.select(
-        *[
-            F.coalesce(F.col("_canonical"), F.col("artist_id")).alias("artist_id") if c == "artist_id" else F.col(c)
-            for c in cols
-        ]
-    )
+    canonical = F.coalesce(F.col("_canonical"), F.col("artist_id")).alias("artist_id")
+    return joined.select(*[canonical if c == "artist_id" else F.col(c) for c in plays.columns])
 
 
 def alias_conflicts(aliases: DataFrame) -> DataFrame:
