@@ -24,11 +24,16 @@ def stream_lines(
     return reader.parquet(source_dir)
 
 
+# Version of the streaming state and sink layouts.  A checkpoint written by
+# another layout is never resumed: the default folders include this number.
+STATE_LAYOUT = 2
+
+
 def stream_locations(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     """Default (checkpoint, output) folders of one streaming job over one
     source, below the session's shared checkpoint folder."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = f"{work_root(spark)}/encore-streams/{digest}/{name}"
+    base = f"{work_root(spark)}/encore-streams/v{STATE_LAYOUT}/{digest}/{name}"
     return f"{base}/checkpoint", f"{base}/table"
 
 
