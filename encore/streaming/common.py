@@ -26,7 +26,7 @@ def stream_lines(
 
 # Version of the streaming state and sink layouts.  A checkpoint written by
 # another layout is never resumed: the default folders include this number.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def stream_locations(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:

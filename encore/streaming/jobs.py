@@ -18,6 +18,7 @@ from encore.sources.aliases import parse_alias_lines
 from encore.sources.artists import parse_artist_lines, rejected_artist_lines
 from encore.sources.lines import ALIAS_LINES, ARTIST_LINES, PLAY_LINES, input_position
 from encore.sources.plays import parse_play_lines
+from encore.sources.store import write_delta
 from encore.streaming.common import (
     append_to_parquet,
     finish,
@@ -51,14 +52,32 @@ def stream_load_plays(
 
 
 def stream_rejected_artist_lines(
-    spark: SparkSession, data_dir: str, checkpoint: str | None = None, table: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint: str | None = None,
+    table: str | None = None,
+    max_files: int | None = None,
+    passed: str | None = None,
 ) -> DataFrame:
-    """Quarantine unloadable artist lines with reasons as they land; a bad
-    line never stops the stream."""
+    """Route artist lines as they land: unloadable lines go to the
+    quarantine table with their reason, loadable ones are passed on as typed
+    artist rows (``passed``, default: next to the quarantine).  Each
+    micro-batch writes both outputs as its own folder, so a replayed batch
+    replaces what it wrote; a bad line never stops the stream.  Returns the
+    quarantine table."""
     ck, out = _where(spark, data_dir, "artist_quarantine", checkpoint, table)
-    rejected = rejected_artist_lines(_source(spark, data_dir, ARTIST_LINES, max_files))
-    finish(append_to_parquet(rejected, out, ck))
-    return read_table(spark, out, "file_name STRING, line_no BIGINT, line STRING, reason STRING")
+    loaded_out = passed or f"{out}_passed"
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_delta(rejected_artist_lines(batch), out, batch_id)
+        write_delta(parse_artist_lines(batch, keep_position=True), loaded_out, batch_id)
+        batch.unpersist()
+
+    lines = _source(spark, data_dir, ARTIST_LINES, max_files)
+    finish(lines.writeStream.option("checkpointLocation", ck).foreachBatch(route).trigger(availableNow=True).start())
+    quarantine = read_table(spark, out, "file_name STRING, line_no BIGINT, line STRING, reason STRING, batch INT")
+    return quarantine.select("file_name", "line_no", "line", "reason")
 
 
 def _totals(rows: DataFrame, key: str) -> DataFrame:

@@ -72,6 +72,19 @@ def test_stream_totals_and_names_restart(spark):
     assert sorted((r["line"], r["reason"]) for r in quarantine.collect()) == [("bad", "no_tab"), ("x\ty", "bad_id")]
 
 
+def test_quarantine_stream_passes_loadable_lines_on(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(folder, "artist_lines", 0, as_rows(["10\tOld", "bad"], "a/0000.txt"))
+    land(folder, "artist_lines", 1, as_rows(["10\t New ", "x\ty"], "a/0001.txt"))
+    out = jobs.stream_rejected_artist_lines(
+        spark, folder, checkpoint=f"{base}/ck", table=f"{base}/q", max_files=1, passed=f"{base}/loaded"
+    )
+    assert out.count() == 2
+    loaded = sorted((r["artist_id"], r["name"], r["line_no"]) for r in spark.read.parquet(f"{base}/loaded").collect())
+    assert loaded == [(10, "New", 1), (10, "Old", 1)]
+
+
 def test_stream_alias_resolution_equals_batch(spark):
     batches = [
         as_rows(["1\t2", "2\t3", "5\t6"], "l/0000.txt"),
