@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in this package, written for DuckDB over the
+"""SQL stating the expected result of the jobs in this package, written for DuckDB over the
 landed line tables registered as views ``play_lines``, ``artist_lines`` and
 ``alias_lines``.  Each constant states what one job returns, independently of
 Spark; the tests compare the jobs with them.

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a data directory and compare results."""
+"""Run expected-result SQL with DuckDB over a data directory and compare results."""
 
 from __future__ import annotations
 
