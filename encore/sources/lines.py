@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.store import cluster_parallelism
+
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
@@ -35,8 +37,12 @@ def read_lines(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     never reshuffled."""
     lines = spark.read.parquet(table_path(data_dir, name)).select(*LINE_COLUMNS)
     if spread:
-        target = int(spark.sparkContext.defaultParallelism)
-        if lines.rdd.getNumPartitions() < target:
+        target = cluster_parallelism(spark)
+        try:
+            narrow = lines.rdd.getNumPartitions() < target
+        except Exception:
+            narrow = False
+        if narrow:
             lines = lines.repartition(target, "file_name", "line_no")
     return lines
 

@@ -30,10 +30,24 @@ def tables_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cluster_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism (total executor cores); the shuffle
+    partition count where the SparkContext is not reachable (Spark Connect)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts: the session's
     ``spark.checkpoint.dir``.  Fails when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
