@@ -2,14 +2,16 @@
 
 A window partitioned by user would put every row of the shared guest account
 (a tenth of all plays, or more) into a single task.  These helpers get the
-same answers from range partitioning plus small per-partition offset tables:
+same answers while every window stays bounded:
 
 * ``sum_strictly_before`` - per group, the running total of a value over
-  rows ordered strictly before each row;
+  rows ordered strictly before each row; groups above a size threshold are
+  range-partitioned into pieces with a small per-piece offset table;
 * ``chunked_position`` - per group, the position of a row by an integer
   order, from per-chunk counts;
 * ``dense_index`` - number distinct integer ids 0..N-1 in ascending order
-  without a global single-partition window.
+  without a global single-partition window;
+* ``top_k_per_group`` - per group, the k best rows, in two salted stages.
 """
 
 from __future__ import annotations
