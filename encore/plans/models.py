@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore.operators import activity, lookup
 from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
-from encore.operators.evaluation import evaluate_auc
+from encore.operators.evaluation import evaluate_auc, popularity_hits_at_k, precision_recall_at_k
 from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items
 from encore.operators.sampling import sample_negatives
 from encore.operators.scoring import score_by_popularity, training_popularity
@@ -163,3 +163,33 @@ def recommendation_coverage(
     with released(model) as fitted:
         recs = all_users_top_k(fitted, k).checkpoint()
     return coverage(recs, activity.artist_catalog(canonical)).checkpoint()
+
+
+def precision_at_k(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    validation_fraction: float = 0.1,
+    seed: int = 42,
+    blocks: int | None = None,
+) -> DataFrame:
+    """Precision and recall at k of ALS (rank 10, regularization 1.0,
+    alpha 40) and of the popularity baseline on the seeded random split:
+    rows ``(model, k, users, precision, recall)``.  A user's ALS list is its
+    k best artists (played ones included) from MLlib's blocked top-k over
+    the held-out users; the baseline list is the k most popular training
+    artists for everyone."""
+    canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
+    tagged = split_plays(canonical, validation_fraction, seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
+    train = side(tagged, TRAIN)
+    held_out = side(tagged, VALIDATION).select("user_id", "artist_id")
+    popular = training_popularity(train).orderBy(F.desc("popularity"), F.asc("artist_id")).limit(k)
+    baseline = popularity_hits_at_k(popular, held_out, k).select(F.lit("popularity").alias("model"), "*")
+    model = fit(train, rank=10, reg_param=1.0, alpha=40.0, seed=seed, blocks=blocks)
+    with released(model) as fitted:
+        users = held_out.select("user_id").distinct()
+        recs = fitted.recommendForUserSubset(users, k).select(
+            "user_id", F.explode("recommendations.artist_id").alias("artist_id")
+        )
+        als = precision_recall_at_k(recs, held_out, k).select(F.lit("als").alias("model"), "*").checkpoint()
+    return baseline.unionByName(als).select("model", F.lit(int(k)).alias("k"), "users", "precision", "recall")

@@ -83,3 +83,19 @@ def test_top_k_per_group_splits_and_ranks(spark):
     for g in (0, 1):
         best = sorted((-s, a) for gg, a, s in rows if gg == g)[:3]
         assert [got[(g, p)] for p in (1, 2, 3)] == [a for _, a in best]
+
+
+def test_precision_recall_at_k_by_hand(spark):
+    from encore.operators.evaluation import popularity_hits_at_k, precision_recall_at_k
+
+    held = spark.createDataFrame([(1, 10), (1, 11), (1, 10), (2, 12), (3, 13)], "user_id INT, artist_id INT")
+    recs = spark.createDataFrame([(1, 10), (1, 99), (2, 12), (2, 11)], "user_id INT, artist_id INT")
+    row = precision_recall_at_k(recs, held, 2).first()
+    # user 1: 1 hit of 2 relevant; user 2: 1 of 1; user 3: no list
+    assert row["users"] == 3
+    assert math.isclose(row["precision"], (0.5 + 0.5 + 0.0) / 3)
+    assert math.isclose(row["recall"], (0.5 + 1.0 + 0.0) / 3)
+    top = spark.createDataFrame([(10,), (13,)], "artist_id INT")
+    base = popularity_hits_at_k(top, held, 2).first()
+    assert math.isclose(base["precision"], (0.5 + 0.0 + 0.5) / 3)
+    assert math.isclose(base["recall"], (0.5 + 0.0 + 1.0) / 3)
