@@ -67,3 +67,17 @@ def test_auc_does_not_depend_on_partitioning(spark, pos, neg, parts):
     base = sorted(tuple(r) for r in user_auc(p, n).collect())
     moved = sorted(tuple(r) for r in user_auc(p.repartition(parts), n.repartition(parts + 1)).collect())
     assert base == moved
+
+
+def test_split_fraction_within_tolerance(spark, sf001):
+    import math
+
+    from encore.plans import inputs
+
+    tagged = split_plays(inputs.canonical_plays(spark, sf001, keep_position=True))
+    rows = tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("side") == "validation").cast("int")).alias("v")
+    ).collect()
+    groups = [(sum(r["n"] for r in rows), sum(r["v"] for r in rows))] + [(r["n"], r["v"]) for r in rows if r["n"] >= 10000]
+    for n, v in groups:
+        assert abs(v - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
