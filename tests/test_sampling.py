@@ -82,3 +82,18 @@ def test_flat_map_groups_emits_any_number_of_rows(spark):
 
     got = sorted(tuple(r) for r in flat_map_groups(df, ["user_id"], repeat_total, "user_id INT, n INT").collect())
     assert got == [(1, 0), (1, 1), (1, 2), (2, 0)]
+
+
+def test_draws_are_uniform_over_the_catalogue(spark):
+    # 400 users with one held-out artist each over a 1,000-artist catalogue:
+    # accepted draws should spread evenly over catalogue deciles.
+    held = spark.createDataFrame([(u, 1000 + (u * 7) % 1000) for u in range(400)], "user_id INT, artist_id INT")
+    catalog = spark.createDataFrame([(1000 + a,) for a in range(1000)], "artist_id INT")
+    counts = [0] * 10
+    negs = sample_negatives(held, catalog, seed=21).collect()
+    for r in negs:
+        counts[(r["artist_id"] - 1000) // 100] += 1
+    expected = len(negs) / 10
+    chi2 = sum((c - expected) ** 2 / expected for c in counts)
+    assert len(negs) == 400
+    assert chi2 < 27.9  # 99.9th percentile of chi-square with 9 degrees of freedom
