@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import activity, approx, lookup
@@ -10,7 +12,7 @@ from encore.operators import names as name_ops
 from encore.operators.split import split_plays as split
 from encore.plans import inputs
 from encore.plans.inputs import GUEST_USER
-from encore.sources.store import save_table
+from encore.sources.store import read_latest, save_table, write_delta
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
@@ -53,11 +55,21 @@ def duplicate_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_ops.duplicate_artist_ids(inputs.artists(spark, data_dir))
 
 
-def merge_artist_names(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
-    """Merge all loaded artist lines into the keyed name table (latest line
-    per id wins) and publish it."""
-    merged = name_ops.merge_artist_names(None, inputs.artists(spark, data_dir, keep_position=True))
-    return save_table(merged, f"{inputs.output_root(spark, data_dir, tables)}/artist_names")
+def merge_artist_names(
+    spark: SparkSession, data_dir: str, tables: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Upsert the loaded artist lines of ``data_dir`` into the keyed name
+    table ``artist_names`` (latest line per id wins, in input order) and
+    return the merged table.
+
+    The batch is written as its own delta (default id: a checksum of the
+    input location, so re-running the same input replaces its delta); the
+    table resolves each id to its latest line across all deltas, so merging
+    batches in order or all lines at once gives the same table."""
+    path = f"{inputs.output_root(spark, data_dir, tables)}/artist_names"
+    batch = name_ops.merge_artist_names(None, inputs.artists(spark, data_dir, keep_position=True))
+    write_delta(batch, path, batch_id if batch_id is not None else zlib.crc32(data_dir.rstrip("/").encode("utf-8")))
+    return read_latest(spark, path, ["artist_id"], ["file_name", "line_no"])
 
 
 def artist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,23 @@ def test_batch_name_merge_is_order_free(spark):
     step = merge_artist_names(merge_artist_names(None, parse_artist_lines(a, True)), parse_artist_lines(b, True))
     once = latest_artist_names(parse_artist_lines(a.unionByName(b), True))
     assert sorted(tuple(r) for r in step.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_batch_merge_job_upserts_across_inputs(spark):
+    from encore.plans import profiles
+
+    first = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    second = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for folder, rows in ((first, as_rows(["10\tOld", "11\tKeep"], "a/0000.txt")), (second, as_rows(["10\tNew"], "a/0001.txt"))):
+        pq.write_table(
+            pa.table({"file_name": [r[0] for r in rows], "line_no": pa.array([r[1] for r in rows], pa.int64()), "line": [r[2] for r in rows]}),
+            f"{folder}/artist_lines.parquet",
+        )
+    profiles.merge_artist_names(spark, first, tables=tables)
+    profiles.merge_artist_names(spark, first, tables=tables)
+    merged = profiles.merge_artist_names(spark, second, tables=tables)
+    assert sorted((r["artist_id"], r["name"], r["file_name"]) for r in merged.collect()) == [
+        (10, "New", "a/0001.txt"),
+        (11, "Keep", "a/0000.txt"),
+    ]
