@@ -99,6 +99,7 @@ def evaluate_recommenders(
     seed: int = 42,
     grid=GRID,
     blocks: int | None = None,
+    parallel_fits: int = 2,
 ) -> DataFrame:
     """Random split, popularity-baseline AUC, then the AUC of one ALS model
     per grid point, ranked.  The split is computed once and checkpointed, so
@@ -118,7 +119,9 @@ def evaluate_recommenders(
     grid_negatives = negatives.filter(F.col("sample") > 0).select(
         (F.col("sample") - 1).alias("sample"), "user_id", "artist_id"
     )
-    ranked = grid_search_als(train, held_out, catalog, grid=grid, seed=seed, blocks=blocks, negatives=grid_negatives)
+    ranked = grid_search_als(
+        train, held_out, catalog, grid=grid, seed=seed, blocks=blocks, negatives=grid_negatives, parallel_fits=parallel_fits
+    )
     als_rows = ranked.select(F.lit("als").alias("model"), "rank", "reg_param", "alpha", "auc", "position")
     base_row = spark.createDataFrame(
         [("popularity", None, None, None, baseline_auc, None)],
