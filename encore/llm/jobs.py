@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.decontamination import benchmark_leaks, question_and_answer
+from encore.llm.language import identify_languages
 from encore.llm.licenses import license_labels
 from encore.llm.packing import pack_documents
 from encore.llm.quality import quality_verdicts
-from encore.llm.sampling import labelled_sample
+from encore.llm.sampling import is_held_out, labelled_sample
 from encore.llm.secrets import described, find_secrets
 from encore.llm.sharding import regular_tree, shard_documents
 from encore.llm.simhash import near_duplicate_groups
 from encore.llm.token_counts import token_counts
+from encore.llm.toxicity import toxicity_scores
 
 END_OF_DOCUMENT = 2
 
@@ -76,3 +79,22 @@ def shard(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels of every text, from phrases and notice templates."""
     return license_labels(table(spark, data_dir, "documents"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that leaked into documents, with the overlap found."""
+    return benchmark_leaks(table(spark, data_dir, "documents"), question_and_answer(table(spark, data_dir, "benchmark")))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learned from the documents that are not held out."""
+    docs, held_out = table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every text, learned from labels of documents that are not held out."""
+    docs, labels, held_out = table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), is_held_out(F.col("doc_id"))
+    scores = toxicity_scores(docs, labelled_sample(docs, labels.where(~held_out), "toxic", max_rows=10_000))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

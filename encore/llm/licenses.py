@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from encore.llm.texts import per_text
+from encore.llm.texts import per_text, plain_words
 
 #: Short phrases that name a license, with its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -36,13 +36,6 @@ TEMPLATES = [
     ),
 ]
 
-#: Lower-cases A-Z, keeps digits, a-z and all bytes of other scripts, and turns the rest into spaces.
-WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
-
-
-def license_words(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
-
 
 @dataclass
 class Automaton:
@@ -94,7 +87,7 @@ class LicenseFinder:
         self.automata = [Automaton(label, wording) for label, wording in templates]
 
     def __call__(self, text: bytes) -> tuple:
-        words = license_words(text)
+        words = plain_words(text)
         there = set(words)
         starts, base = [], set()
         for phrase, label in self.phrases:

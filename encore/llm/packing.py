@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from encore.llm.texts import ROWS_AT_ONCE
+from encore.llm.texts import ROWS_AT_ONCE, WordTable
 
 ID_BYTES = 4
 
@@ -24,56 +24,40 @@ ID_BYTES = 4
 class WordEncoder:
     """Token ids of texts, for a tokenizer that lower-cases and never joins text across white space.
 
-    Ids are kept as little-endian unsigned 32-bit integers in bytes. A word is looked
-    up as it stands, then in lower case without a closing comma or full stop; what
-    is still unknown goes through the tokenizer in one call. The lookup table empties
-    itself when full.
+    Ids are little-endian unsigned 32-bit integers. New words go through the tokenizer in
+    one call, in lower case and without a closing comma or full stop.
     """
 
     SEPARATOR = "\x01"
 
-    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+    def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer, self.known, self.limit = Tokenizer.from_str(vocabulary), {}, limit
+        self.tokenizer, self.table = Tokenizer.from_str(vocabulary), WordTable(self._ids_of_words)
         (self.separator,) = self._ids(self.SEPARATOR).tolist()
         self.closing = {sign: self._ids(sign.decode()).tobytes() for sign in (b",", b".")}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words, which hold neither separators nor special tokens' strings."""
-        if words:
-            words = list(words)
-            ids = self._ids(f" {self.SEPARATOR} ".join([w.decode() for w in words]))
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        known, found, stems = self.table.known, {}, {}
+        for word in words:
+            if b"<|" in word or b"\x01" in word:  # perhaps a special token's string, or the separator
+                found[word] = self._ids(word.decode()).tobytes()
+                continue
+            stem = word.lower()
+            sign = stem[-1:] if stem[-1:] in self.closing and stem[-2:-1].isalpha() else b""
+            stems[word] = (stem[:-1], self.closing[sign]) if sign else (stem, b"")
+        new = list({stem for stem, _ in stems.values() if stem not in known})
+        if new:
+            ids = self._ids(f" {self.SEPARATOR} ".join([w.decode() for w in new]))
             ends = np.flatnonzero(np.append(ids, self.separator) == self.separator).tolist()
-            flat, start = ids.tobytes(), 0
-            for word, end in zip(words, ends, strict=True):
-                self.known[word] = flat[start * ID_BYTES : end * ID_BYTES]
-                start = end + 1
+            flat, starts = ids.tobytes(), [0, *(end + 1 for end in ends)]
+            known.update((w, flat[a * ID_BYTES : b * ID_BYTES]) for w, a, b in zip(new, starts, ends))
+        return [known[stems[w][0]] + stems[w][1] if w in stems else found[w] for w in words]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > self.limit:
-            self.known.clear()
-        known = self.known
-        split = [t.split() for t in texts]
-        found = [list(map(known.get, words)) for words in split]
-        plain, new = {}, set()
-        for words, ids in zip(split, found):
-            if None in ids:
-                for word in [w for w, x in zip(words, ids) if x is None]:
-                    if b"<|" in word or b"\x01" in word:
-                        known[word] = self._ids(word.decode()).tobytes()
-                    elif word not in plain:
-                        base = word.lower()
-                        sign = base[-1:] if base[-1:] in self.closing and base[-2:-1].isalpha() else b""
-                        plain[word] = base, sign = (base[:-1] if sign else base), sign
-                        if base not in known:
-                            new.add(base)
-        self._learn(new)
-        for word, (base, sign) in plain.items():
-            known[word] = known[base] + self.closing[sign] if sign else known[base]
-        return [b"".join(map(known.__getitem__, words) if None in ids else ids) for words, ids in zip(split, found)]
+        return self.table.join([t.split() for t in texts])
 
 
 @cache

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,10 +42,26 @@ def per_text(
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
 
 
+#: Lower-cases A-Z, keeps digits, a-z and all bytes of characters beyond ASCII, and turns the rest into spaces.
+WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Runs of digits, letters and characters beyond ASCII, with A-Z in lower case."""
+    return text.translate(WORD_BYTES).split()
+
+
+def forget_rare(known: dict) -> None:
+    """Drop the newer half of a dictionary of words; the frequent ones were met first."""
+    kept = list(islice(known.items(), len(known) // 2))
+    known.clear()
+    known.update(kept)
+
+
 class Memo(dict):
-    """A dictionary that computes missing values and empties itself when full.
+    """A dictionary that computes missing values and holds at most ``limit`` of them.
 
-    It saves repeated work on frequent words; emptying it only costs time.
+    It saves repeated work on frequent words; what it forgets is computed again.
     """
 
     def __init__(self, compute: Callable[[bytes], object], limit: int = 1_000_000):
@@ -53,6 +70,29 @@ class Memo(dict):
 
     def __missing__(self, key: bytes) -> object:
         if len(self) >= self.limit:
-            self.clear()
+            forget_rare(self)
         value = self[key] = self.compute(key)
         return value
+
+
+class WordTable:
+    """What is known of each word, as bytes, so that a text's words join into one buffer.
+
+    ``compute`` gets all new words of a batch of texts at once. The table holds about
+    ``limit`` words.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 1_000_000):
+        self.compute, self.limit, self.known = compute, limit, {}
+
+    def join(self, split: list[list[bytes]]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            forget_rare(self.known)
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, x in enumerate(values) if x is None] for values in found]
+        if new := list({words[i] for words, missing in zip(split, gaps) for i in missing}):
+            self.known.update(zip(new, self.compute(new), strict=True))
+        for words, values, missing in zip(split, found, gaps):
+            for i in missing:
+                values[i] = self.known[words[i]]
+        return list(map(b"".join, found))
