@@ -156,7 +156,7 @@ def _blocks(items: DataFrame, blocks: int):
 
 def _leaks_of_block(docs: DataFrame, items: DataFrame, threshold: float, overlap: float, id_col: str, text_col: str) -> DataFrame:
     table: pd.DataFrame = items.toPandas()
-    table = table[[bool(plain_words(f"{q} {a}".encode())) for q, a in zip(table["question"], table["answer"])]]
+    table = table.loc[np.array([bool(plain_words(f"{q} {a}".encode())) for q, a in zip(table["question"], table["answer"])], bool)]
     starts = range(0, len(table), ITEMS_PER_INDEX)
     parts = [table.iloc[n : n + ITEMS_PER_INDEX] for n in starts]
     indexes = docs.sparkSession.sparkContext.broadcast([ItemIndex(list(p["question"]), list(p["answer"])) for p in parts])
