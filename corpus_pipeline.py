@@ -18,6 +18,7 @@ from encore.llm.language import identify_languages
 from encore.llm.packing import pack_documents
 from encore.llm.secrets import find_secrets, redacted
 from encore.llm.simhash import near_duplicate_groups
+from encore.sources.store import work_root
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,8 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``; results go to a new folder below spark.checkpoint.dir."""
-    shared = spark.conf.get("spark.checkpoint.dir")
-    folder = f"{shared.rstrip('/')}/corpus-{uuid4().hex}"
+    folder = f"{work_root(spark)}/corpus-{uuid4().hex}"
     docs = table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
