@@ -91,7 +91,7 @@ def unresolved_alias_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
-def alias_chain_lengths(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
+def alias_chain_lengths(aliases: DataFrame) -> DataFrame:
     """Walk kept alias edges to their end: ``(bad_id, final_id, hops)``, with
     NULLs for ids whose walk runs into a cycle.
 
@@ -110,7 +110,7 @@ def alias_chain_lengths(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
         .select("node", "jump", "hops", F.col("_is_source").isNull().alias("done"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         active = state.filter(~F.col("done"))
         lookup = state.select(
             F.col("node").alias("jump"),

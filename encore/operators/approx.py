@@ -10,29 +10,16 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_artist_listeners(plays: DataFrame, lg_config_k: int = 13, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct listeners per artist.
-
-    Each artist gets a mergeable HyperLogLog sketch (Apache DataSketches,
-    2**lg_config_k buckets: relative standard error about
-    1.04 / sqrt(2**lg_config_k), 1.15% at the default).  Sketches stay small
-    for small artists and are combined map-side, so the shuffle carries
-    sketches, never (artist, user) pairs.  Artists estimated below
-    ``exact_below`` are recounted exactly from their own plays, so small
-    artists are exact and only large ones carry sketch error."""
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
-    est = plays.groupBy("artist_id").agg(sketch.alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("artist_id")
-    exact = (
-        plays.join(small, "artist_id", "left_semi")
-        .select("artist_id", "user_id")
-        .distinct()
-        .groupBy("artist_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "artist_id", "left").select(
-        "artist_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("listeners_est")
-    )
+def approx_artist_listeners(plays: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """Estimated distinct listeners per artist, in one pass.
+
+    Each artist gets a mergeable theta sketch (Apache DataSketches) of
+    2**lg_entries hashed users.  Up to that many listeners the count is exact;
+    beyond, the relative standard error is about 1 / sqrt(2**lg_entries), 1.1%
+    at the default.  Sketches are combined map-side, so the shuffle carries
+    sketches, never (artist, user) pairs."""
+    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries))
+    return plays.groupBy("artist_id").agg(listeners.cast("bigint").alias("listeners_est"))
 
 
 def approx_user_play_quantiles(

@@ -5,8 +5,8 @@ A window partitioned by user would put every row of the shared guest account
 same answers while every window stays bounded:
 
 * ``sum_strictly_before`` - per group, the running total of a value over
-  rows ordered strictly before each row; groups above a size threshold are
-  range-partitioned into pieces with a small per-piece offset table;
+  rows ordered strictly before each row; rows are range-partitioned into
+  pieces with a small per-piece offset table;
 * ``chunked_position`` - per group, the position of a row by an integer
   order, from per-chunk counts;
 * ``dense_index`` - number distinct integer ids 0..N-1 in ascending order
@@ -26,12 +26,19 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _range_split_sum(df: DataFrame, group: str, order: str, value: str, out: str, parts: int) -> DataFrame:
-    """Running totals with groups cut into order ranges over ``parts`` tasks."""
+def sum_strictly_before(df: DataFrame, group: str, order: str, value: str, out: str, parts: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``group`` whose
+    ``order`` is strictly lower.  Rows must be unique in (group, order) and
+    ``order`` non-null; NaN sorts above every number.
+
+    Rows are range-partitioned on (group, order) into ``parts`` pieces, so a
+    hot group is cut over several tasks.  Each task takes running totals
+    within its piece, and a table with one row per (group, piece) supplies the
+    totals of the earlier pieces."""
     # The piece id comes from sampled range bounds; it is materialized once
     # so both uses below see the same assignment, including after retries.
     ranged = (
-        df.repartitionByRange(parts, F.col(group), F.col(order))
+        df.repartitionByRange(_parts(df, parts), F.col(group), F.col(order))
         .withColumn("_piece", F.spark_partition_id())
         .checkpoint()
     )
@@ -49,46 +56,6 @@ def _range_split_sum(df: DataFrame, group: str, order: str, value: str, out: str
     )
 
 
-def sum_strictly_before(
-    df: DataFrame,
-    group: str,
-    order: str,
-    value: str,
-    out: str,
-    parts: int | None = None,
-    split_above: int = 100_000,
-    materialized: bool = False,
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same ``group`` whose
-    ``order`` is strictly lower.  Rows must be unique in (group, order) and
-    ``order`` non-null; NaN sorts above every number.
-
-    Groups of at most ``split_above`` rows take a plain window partitioned
-    by group (one bounded task each).  Larger groups are range-partitioned on
-    (group, order), so a hot group is cut into several order ranges in
-    several tasks; each task takes running totals within its piece, and a
-    table with one row per (group, piece) supplies the totals of the earlier
-    pieces.
-
-    Unless ``materialized`` says the caller already did, the input is
-    checkpointed first (it is typically an aggregate, far smaller than the
-    raw data), so deciding which groups are hot does not compute it twice."""
-    if not materialized:
-        df = df.checkpoint()
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > F.lit(int(split_above))).select(group)
-    before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)))
-
-    if hot.isEmpty():
-        return plain(df)
-    cold_rows = df.join(hot, group, "left_anti")
-    hot_rows = df.join(hot, group, "left_semi")
-    return plain(cold_rows).unionByName(_range_split_sum(hot_rows, group, order, value, out, _parts(df, parts)))
-
-
 def chunked_position(df: DataFrame, group: str | list[str], order: str, out: str, chunk: int) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group (one
     or more key columns) by an integer ``order`` that is unique per group.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +84,6 @@ def sample_negatives(
     catalog: DataFrame,
     seed: int = 42,
     chunk: int = CHUNK,
-    max_rounds: int = 32,
     samples: int | None = None,
 ) -> DataFrame:
     """Sampled negatives ``(user_id, artist_id)`` for every user in
@@ -133,7 +132,7 @@ def sample_negatives(
     ranges = quota.select(sample_ids, "user_id", "n", F.lit(0).cast("bigint").alias("lo"), first_budget.alias("hi"))
     accepted = accepted_draws(ranges).persist(keep)
     persisted = [indexed, held_out, quota, accepted]
-    for _ in range(max_rounds):
+    while True:
         got = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
         short = (
             ranges.join(got, list(keys), "left")
@@ -154,12 +153,3 @@ def sample_negatives(
     if samples is None:
         return result.select("user_id", "artist_id")
     return result.select("sample", "user_id", "artist_id")
-
-
-def flat_map_groups(
-    df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Group by keys and let ``fn`` emit any number of rows per group, each
-    group as one pandas frame (Arrow-batched).  For logic no built-in
-    expression covers; a group must fit in one task's memory."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)

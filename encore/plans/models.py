@@ -105,7 +105,10 @@ def evaluate_recommenders(
     per grid point, ranked.  The split is computed once and checkpointed, so
     both sides are reused by every fit and evaluation.  Each evaluation has
     its own fresh negative sample from the catalogue of all canonical plays;
-    the nine samples are drawn in one batched job."""
+    the nine samples are drawn in one batched job.  All three line families
+    are loaded first, so a job without usable artist names fails early."""
+    if inputs.artists(spark, data_dir).isEmpty():
+        raise ValueError("no artist line can be loaded")
     canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
     tagged = split_plays(canonical, validation_fraction, seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
     catalog = activity.artist_catalog(tagged).checkpoint()

@@ -48,8 +48,3 @@ def load_aliases(lines: DataFrame) -> DataFrame:
 def rejected_alias_lines(lines: DataFrame) -> DataFrame:
     """Alias lines skipped because their first field is empty."""
     return lines.filter(_first_field() == "").select("file_name", "line_no", "line")
-
-
-def alias_line_has_source(lines: DataFrame) -> DataFrame:
-    """Lines that carry a source id (loaded, or failing the load)."""
-    return lines.filter(_first_field() != "")

@@ -30,15 +30,6 @@ def tables_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cluster_parallelism(spark: SparkSession) -> int:
-    """The cluster's default parallelism (total executor cores); the shuffle
-    partition count where the SparkContext is not reachable (Spark Connect)."""
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts: the session's
     ``spark.checkpoint.dir``.  Fails when the cluster names none."""
@@ -53,10 +44,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def save_tables(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Overwrite the Parquet table at each path and read them back.
+
+    All rows are computed and checkpointed before any table is touched, so a
+    job that fails on bad input leaves every earlier table as it was."""
+    ready = {path: df.checkpoint() for path, df in tables.items()}
+    for path, df in ready.items():
+        df.write.mode("overwrite").parquet(path)
+    return [df.sparkSession.read.parquet(path) for path, df in ready.items()]
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` with ``df`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``save_tables`` for one table."""
+    return save_tables({path: df})[0]
 
 
 def write_delta(df: DataFrame, path: str, batch_id: int) -> None:

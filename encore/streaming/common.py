@@ -10,39 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.sources.lines import LINES_SCHEMA
-from encore.sources.store import read_latest, work_root, write_delta
+from encore.sources.store import read_latest, tables_root, work_root, write_delta
 
 
 def stream_lines(
-    spark: SparkSession, source_dir: str, pattern: str = "*", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, family: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of landed line rows from Parquet files under ``source_dir``
-    whose names match ``pattern``."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", pattern)
+    """A stream of one family's landed line rows.  Its tables are all Parquet
+    files and folders of part files whose names begin with ``family``."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(line_tables(source_dir, family))
+
+
+def line_tables(source_dir: str, family: str) -> str:
+    return f"{source_dir.rstrip('/')}/{family}*.parquet"
 
 
 # Version of the streaming state and sink layouts.  A checkpoint written by
 # another layout is never resumed: the default folders include this number.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def stream_locations(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    """Default (checkpoint, output) folders of one streaming job over one
-    source, below the session's shared checkpoint folder."""
+    """Default folders of one streaming job over one source: its progress
+    below the session's checkpoint folder, its table below the tables root."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = f"{work_root(spark)}/encore-streams/v{STATE_LAYOUT}/{digest}/{name}"
-    return f"{base}/checkpoint", f"{base}/table"
+    place = f"encore-streams/v{STATE_LAYOUT}/{digest}/{name}"
+    return f"{work_root(spark)}/{place}", f"{tables_root(spark)}/{place}"
 
 
-def finish(query: StreamingQuery, timeout: float | None = None) -> None:
+def finish(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input; re-raise its
     failure, if any."""
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
@@ -68,11 +70,18 @@ def upsert_deltas(stream: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether nothing was written yet, the one error that means an empty table."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The Parquet table at ``table``, or an empty one before any write."""
     try:
         return spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -81,5 +90,12 @@ def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], order: S
     batch was written."""
     try:
         return read_latest(spark, table, keys, order)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
+
+
+def changes(table: str) -> str:
+    """Where the per-batch changes behind a published table are kept."""
+    return f"{table.rstrip('/')}_changes"

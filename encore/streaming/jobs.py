@@ -1,7 +1,7 @@
 """Streaming jobs over the landed line families.
 
 Each job takes the landing folder ``data_dir`` and optional ``checkpoint`` and
-``table`` locations (defaults: below the session's ``spark.checkpoint.dir``),
+``table`` locations (defaults: below ``spark.checkpoint.dir`` and the tables root),
 runs its query until the available input is processed, and returns the
 resulting table.  Run again after more files land, or after a failure, and it
 continues from its checkpoint.
@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.aliases import canonicalize_plays, resolve_edges
-from encore.plans import inputs
+from encore.operators.aliases import canonicalize_plays, resolve_aliases, resolve_edges
 from encore.sources.aliases import parse_alias_lines
 from encore.sources.artists import parse_artist_lines, rejected_artist_lines
-from encore.sources.lines import ALIAS_LINES, ARTIST_LINES, PLAY_LINES, input_position
+from encore.sources.lines import ALIAS_LINES, ARTIST_LINES, LINES_SCHEMA, PLAY_LINES, input_position
 from encore.sources.plays import parse_play_lines
-from encore.sources.store import write_delta
+from encore.sources.store import save_table, write_delta
 from encore.streaming.common import (
     append_to_parquet,
+    changes,
     finish,
+    line_tables,
     read_table,
     read_upserted,
     stream_lines,
@@ -36,7 +37,7 @@ def _where(spark, data_dir, name, checkpoint, table):
 
 
 def _source(spark: SparkSession, data_dir: str, family: str, max_files: int | None) -> DataFrame:
-    return stream_lines(spark, data_dir, f"{family}*.parquet", max_files)
+    return stream_lines(spark, data_dir, family, max_files)
 
 
 def stream_load_plays(
@@ -91,30 +92,30 @@ def stream_user_totals(
 ) -> DataFrame:
     """Running play rows and total plays per user.  The running totals are
     streaming aggregation state (checkpointed); each batch's changed totals
-    are written as a delta."""
+    are written as a delta, and the latest are published."""
     ck, out = _where(spark, data_dir, "user_totals", checkpoint, table)
     parsed = parse_play_lines(_source(spark, data_dir, PLAY_LINES, max_files))
-    finish(upsert_deltas(_totals(parsed, "user_id"), out, ck))
-    return read_upserted(
-        spark, out, ["user_id"], ["batch"], "user_id INT, play_rows BIGINT, total_plays BIGINT"
-    )
+    finish(upsert_deltas(_totals(parsed, "user_id"), changes(out), ck))
+    schema = "user_id INT, play_rows BIGINT, total_plays BIGINT"
+    return save_table(read_upserted(spark, changes(out), ["user_id"], ["batch"], schema), out)
 
 
 def stream_artist_totals(
     spark: SparkSession, data_dir: str, checkpoint: str | None = None, table: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Running play rows and total plays per canonical artist.  Streamed
-    plays are joined to the alias map resolved over the whole alias table (a
-    stream-static join)."""
+    """Running play rows and total plays per canonical artist.  The state holds
+    totals per artist id as played; the alias map of all alias lines landed so
+    far is applied when the totals are published, so a later alias also moves
+    plays that were counted before it."""
     ck, out = _where(spark, data_dir, "artist_totals", checkpoint, table)
     parsed = parse_play_lines(_source(spark, data_dir, PLAY_LINES, max_files))
-    # The static side is resolved once and materialized, not re-derived
-    # from the alias lines in every micro-batch.
-    canonical = canonicalize_plays(parsed, inputs.alias_map(spark, data_dir).checkpoint())
-    finish(upsert_deltas(_totals(canonical, "artist_id"), out, ck))
-    return read_upserted(
-        spark, out, ["artist_id"], ["batch"], "artist_id INT, play_rows BIGINT, total_plays BIGINT"
-    )
+    finish(upsert_deltas(_totals(parsed, "artist_id"), changes(out), ck))
+    schema = "artist_id INT, play_rows BIGINT, total_plays BIGINT"
+    played = read_upserted(spark, changes(out), ["artist_id"], ["batch"], schema)
+    landed = read_table(spark, line_tables(data_dir, ALIAS_LINES), LINES_SCHEMA)
+    canonical = canonicalize_plays(played, resolve_aliases(parse_alias_lines(landed)))
+    totals = canonical.groupBy("artist_id").agg(F.sum("play_rows").alias("play_rows"), F.sum("total_plays").alias("total_plays"))
+    return save_table(totals, out)
 
 
 def stream_artist_names(
@@ -122,20 +123,15 @@ def stream_artist_names(
 ) -> DataFrame:
     """Latest name per artist id as artist lines land; unloadable lines are
     skipped.  Rows carry their line position, and the later line wins
-    whichever batch it arrives in."""
+    whichever batch it arrives in.  The published table has one row per id."""
     ck, out = _where(spark, data_dir, "artist_names", checkpoint, table)
     loaded = parse_artist_lines(_source(spark, data_dir, ARTIST_LINES, max_files), keep_position=True)
     latest = loaded.groupBy("artist_id").agg(
         F.max_by(F.struct("name", "file_name", "line_no"), input_position()).alias("_latest")
     ).select("artist_id", "_latest.name", "_latest.file_name", "_latest.line_no")
-    finish(upsert_deltas(latest, out, ck))
-    return read_upserted(
-        spark,
-        out,
-        ["artist_id"],
-        ["file_name", "line_no"],
-        "artist_id INT, name STRING, file_name STRING, line_no BIGINT",
-    )
+    finish(upsert_deltas(latest, changes(out), ck))
+    schema = "artist_id INT, name STRING, file_name STRING, line_no BIGINT"
+    return save_table(read_upserted(spark, changes(out), ["artist_id"], ["file_name", "line_no"], schema), out)
 
 
 def stream_alias_resolution(
@@ -143,11 +139,11 @@ def stream_alias_resolution(
 ) -> DataFrame:
     """Keep the alias map current as alias lines land.
 
-    The stored table holds the kept edge per source id (latest non-self line
-    wins, in input order), upserted per batch; the resolved map applies the
-    one-extra-hop rule to it, so a new edge also re-resolves the sources
+    The changes hold the kept edge per source id (latest non-self line wins, in
+    input order), upserted per batch; the published map applies the
+    one-extra-hop rule to them, so a new edge also re-resolves the sources
     pointing at it.  A malformed line with a source id fails the stream."""
-    ck, out = _where(spark, data_dir, "alias_edges", checkpoint, table)
+    ck, out = _where(spark, data_dir, "alias_map", checkpoint, table)
     loaded = parse_alias_lines(_source(spark, data_dir, ALIAS_LINES, max_files))
     kept = (
         loaded.filter(F.col("bad_id") != F.col("good_id"))
@@ -155,8 +151,7 @@ def stream_alias_resolution(
         .agg(F.max_by(F.struct("good_id", "file_name", "line_no"), input_position()).alias("_kept"))
         .select("bad_id", "_kept.good_id", "_kept.file_name", "_kept.line_no")
     )
-    finish(upsert_deltas(kept, out, ck))
-    edges = read_upserted(
-        spark, out, ["bad_id"], ["file_name", "line_no"], "bad_id INT, good_id INT, file_name STRING, line_no BIGINT"
-    )
-    return resolve_edges(edges.select("bad_id", "good_id")).select("bad_id", "good_id")
+    finish(upsert_deltas(kept, changes(out), ck))
+    schema = "bad_id INT, good_id INT, file_name STRING, line_no BIGINT"
+    edges = read_upserted(spark, changes(out), ["bad_id"], ["file_name", "line_no"], schema)
+    return save_table(resolve_edges(edges.select("bad_id", "good_id")).select("bad_id", "good_id"), out)

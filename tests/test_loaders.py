@@ -77,3 +77,17 @@ def test_audit_counts_every_line_once(spark):
     aliases = lines(spark, ["1\t2", ""], "l/0.txt")
     got = sorted(tuple(r) for r in load_audit_by_file(plays, artists, aliases).collect())
     assert got == [("aliases", "l/0.txt", 2, 1, 1), ("artists", "a/0.txt", 2, 1, 1), ("plays", "p/0.txt", 2, 1, 1)]
+
+
+def test_failed_reload_keeps_the_earlier_table(spark):
+    import tempfile
+
+    from encore.plans import loading
+
+    good, bad, tables = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for folder, text in ((good, "1\t2"), (bad, "x\t2")):
+        lines(spark, [text]).write.parquet(f"{folder}/alias_lines.parquet")
+    loading.load_aliases(spark, good, tables=tables)
+    with pytest.raises(Exception):
+        loading.load_aliases(spark, bad, tables=tables)
+    assert [(r["bad_id"], r["good_id"]) for r in spark.read.parquet(f"{tables}/aliases").collect()] == [(1, 2)]

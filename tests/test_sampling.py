@@ -69,21 +69,6 @@ def test_batched_samples_match_single_draws(spark):
         assert sorted((r["user_id"], r["artist_id"]) for r in batched if r["sample"] == s) == single
 
 
-def test_flat_map_groups_emits_any_number_of_rows(spark):
-    import pandas as pd
-
-    from encore.operators.sampling import flat_map_groups
-
-    df = spark.createDataFrame([(1, 5), (1, 7), (2, 1), (3, 0)], "user_id INT, v INT")
-
-    def repeat_total(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf["v"].sum())
-        return pd.DataFrame({"user_id": [int(pdf["user_id"].iloc[0])] * min(total, 3), "n": list(range(min(total, 3)))})
-
-    got = sorted(tuple(r) for r in flat_map_groups(df, ["user_id"], repeat_total, "user_id INT, n INT").collect())
-    assert got == [(1, 0), (1, 1), (1, 2), (2, 0)]
-
-
 def test_draws_are_uniform_over_the_catalogue(spark):
     # 400 users with one held-out artist each over a 1,000-artist catalogue:
     # accepted draws should spread evenly over catalogue deciles.

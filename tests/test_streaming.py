@@ -125,3 +125,24 @@ def test_batch_merge_job_upserts_across_inputs(spark):
         (10, "New", "a/0001.txt"),
         (11, "Keep", "a/0000.txt"),
     ]
+
+
+def test_streams_read_folders_and_single_files_alike(spark):
+    folder, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    rows = spark.createDataFrame(as_rows(["1 10 3", "2 11 4"], "p/0000.txt"), lines(spark, []).schema)
+    rows.repartition(2).write.parquet(f"{folder}/play_lines.parquet")
+    first = jobs.stream_load_plays(spark, folder, checkpoint=f"{base}/ck", table=f"{base}/out").collect()
+    land(folder, "play_lines", 1, as_rows(["3 12 5"], "p/0001.txt"))
+    both = jobs.stream_load_plays(spark, folder, checkpoint=f"{base}/ck", table=f"{base}/out").collect()
+    assert sorted(map(tuple, first)) == [(1, 10, 3), (2, 11, 4)]
+    assert sorted(map(tuple, both)) == [(1, 10, 3), (2, 11, 4), (3, 12, 5)]
+
+
+def test_a_later_alias_moves_plays_already_counted(spark):
+    folder, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    land(folder, "play_lines", 0, as_rows(["1 10 3", "2 11 4"], "p/0000.txt"))
+    total = lambda: sorted(map(tuple, jobs.stream_artist_totals(spark, folder, checkpoint=f"{base}/ck", table=f"{base}/out").collect()))
+    assert total() == [(10, 1, 3), (11, 1, 4)]
+    land(folder, "alias_lines", 0, as_rows(["10\t11"], "l/0000.txt"))
+    assert total() == [(11, 2, 7)]
+    assert sorted(map(tuple, spark.read.parquet(f"{base}/out").collect())) == [(11, 2, 7)]
