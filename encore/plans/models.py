@@ -9,14 +9,14 @@ from encore.operators import activity, lookup
 from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
 from encore.operators.evaluation import evaluate_auc, popularity_hits_at_k, precision_recall_at_k
-from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items
+from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items, top_k_all_users
 from encore.operators.sampling import sample_negatives
 from encore.operators.scoring import score_by_popularity, training_popularity
 from encore.operators.split import TRAIN, VALIDATION, side, split_plays
 from encore.operators.tuning import GRID, grid_search_als
 from encore.plans import inputs
 from encore.plans.inputs import GUEST_USER
-from encore.sources.store import save_table
+from encore.sources.store import save_table, save_tables, table_exists
 
 
 def train_als(
@@ -34,8 +34,7 @@ def train_als(
     root = inputs.output_root(spark, data_dir, tables)
     model = fit(inputs.canonical_plays(spark, data_dir), rank=rank, reg_param=reg_param, alpha=alpha, seed=seed, blocks=blocks)
     with released(model) as fitted:
-        users = save_table(user_factors(fitted), f"{root}/user_factors")
-        items = save_table(item_factors(fitted), f"{root}/artist_factors")
+        users, items = save_tables({f"{root}/user_factors": user_factors(fitted), f"{root}/artist_factors": item_factors(fitted)})
     return users.select(F.lit("user").alias("kind"), "id", "features").unionByName(
         items.select(F.lit("artist").alias("kind"), "id", "features")
     )
@@ -133,6 +132,42 @@ def evaluate_recommenders(
     return base_row.unionByName(als_rows)
 
 
+def publish_best_model(
+    spark: SparkSession, data_dir: str, seed: int = 42, grid=GRID, blocks: int | None = None, tables: str | None = None
+) -> DataFrame:
+    """Search the grid on a random split, fit the best point again on all
+    canonical plays and publish its factor tables in the folder ``best_model``;
+    ``recommend_from_stored_model`` reads them when given that folder.  Returns
+    ``(rank, reg_param, alpha, auc, users, artists)``.  The old tables
+    stay until the new model is complete."""
+    canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
+    tagged = split_plays(canonical, seed=seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
+    held_out = side(tagged, VALIDATION).select("user_id", "artist_id")
+    ranked = grid_search_als(side(tagged, TRAIN), held_out, activity.artist_catalog(tagged).checkpoint(), grid=grid, seed=seed, blocks=blocks)
+    best = ranked.filter("position = 1").select("rank", "reg_param", "alpha", "auc").first()
+    root = f"{inputs.output_root(spark, data_dir, tables)}/best_model"
+    model = fit(tagged, rank=best["rank"], reg_param=best["reg_param"], alpha=best["alpha"], seed=seed, blocks=blocks)
+    with released(model) as fitted:
+        users, artists = save_tables({f"{root}/user_factors": user_factors(fitted), f"{root}/artist_factors": item_factors(fitted)})
+    return spark.createDataFrame(
+        [(*best, users.count(), artists.count())],
+        "rank INT, reg_param DOUBLE, alpha DOUBLE, auc DOUBLE, users BIGINT, artists BIGINT",
+    )
+
+
+def recommend_from_stored_model(spark: SparkSession, data_dir: str, k: int = 5, tables: str | None = None) -> DataFrame:
+    """Every user's k best artists, named, from the factor tables that
+    ``train_als`` published: ``(user_id, position, artist_id, score, name)``.
+    A model is fitted only if none is stored.  An artist without a name keeps
+    its row."""
+    root = inputs.output_root(spark, data_dir, tables)
+    if not all(table_exists(spark, f"{root}/{name}") for name in ("user_factors", "artist_factors")):
+        train_als(spark, data_dir, tables=tables)
+    top = top_k_all_users(spark.read.parquet(f"{root}/user_factors"), spark.read.parquet(f"{root}/artist_factors"), k)
+    names = inputs.artist_names(spark, data_dir).select("artist_id", "name")
+    return top.join(names, "artist_id", "left").select("user_id", "position", "artist_id", "score", "name")
+
+
 def similar_artists(
     spark: SparkSession,
     data_dir: str,

@@ -157,3 +157,11 @@ def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_artists(inputs.canonical_plays(spark, data_dir))
+
+
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose names differ at most in case, white space or accent
+    encoding, for review as new aliases."""
+    return name_ops.suggest_aliases(
+        inputs.artist_names(spark, data_dir), inputs.plays(spark, data_dir), inputs.alias_map(spark, data_dir)
+    )

@@ -9,7 +9,9 @@ parses the text; the loaders in the sibling modules do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
@@ -30,27 +32,35 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).select(*LINE_COLUMNS)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Land raw text files as a line table.
-
-    Each file is read whole, split on ``\\n`` and numbered from 1, so line
-    numbers are exact and independent of how Spark splits files.  A final
-    empty piece after a trailing newline is not a line.  Intended for landing
-    files of moderate size (one file is one task); large archives should be
-    landed once into the Parquet line layout instead.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files below a folder, numbered from 1 in each file.
+
+    Lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r`` and keep none of them; a
+    byte-order mark is dropped.  ``file_name`` is the path below ``folder``.
+    Large files are read by many tasks: a first pass counts the lines of every
+    block of a file, and a line's number is its place in the block after the
+    lines of the blocks before."""
+    placed = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").alias("line"),
+        )
     )
-    body = F.regexp_replace("value", r"\n\z", "")
-    pieces = files.select(
-        "file_name",
-        F.posexplode(F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n"))),
+    blocks = placed.groupBy("_path", "_block").agg(F.min("_place").alias("_first"), F.count("line").alias("_lines"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "_path", "_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
-    return pieces.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.col("col").alias("line"),
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    below = urlsplit(folder).path.rstrip("/") + "/"
+    return placed.join(blocks, ["_path", "_block"]).select(
+        path.substr(F.instr(path, below) + len(below), F.length(path)).alias("file_name"),
+        (F.col("_place") + F.col("_shift")).alias("line_no"),
+        "line",
     )
 
 

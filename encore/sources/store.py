@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,22 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return save_tables({path: df})[0]
 
 
+def never_written(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing is stored at the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at a path."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if not never_written(error):
+            raise
+        return False
+    return True
+
+
 def write_delta(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch of keyed rows as the delta ``batch=<batch_id>``;
     writing the same batch again replaces it."""

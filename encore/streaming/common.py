@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.sources.lines import LINES_SCHEMA
-from encore.sources.store import read_latest, tables_root, work_root, write_delta
+from encore.sources.store import never_written, read_latest, tables_root, work_root, write_delta
 
 
 def stream_lines(
@@ -70,17 +70,12 @@ def upsert_deltas(stream: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def _missing(error: AnalysisException) -> bool:
-    """Whether nothing was written yet, the one error that means an empty table."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The Parquet table at ``table``, or an empty one before any write."""
     try:
         return spark.read.parquet(table)
     except AnalysisException as error:
-        if not _missing(error):
+        if not never_written(error):
             raise
         return spark.createDataFrame([], schema)
 
@@ -91,7 +86,7 @@ def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], order: S
     try:
         return read_latest(spark, table, keys, order)
     except AnalysisException as error:
-        if not _missing(error):
+        if not never_written(error):
             raise
         return spark.createDataFrame([], schema)
 
