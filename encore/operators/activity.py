@@ -116,8 +116,8 @@ def heavy_users(plays: DataFrame, min_share: float = 0.01) -> DataFrame:
     count is a scalar subquery, evaluated once and used as a constant."""
     total = plays.select(F.count(F.lit(1))).scalar()
     per_user = user_totals(plays)
-    threshold = F.lit(1.0 / min_share) if min_share else F.lit(0.0)
-    return per_user.filter(F.col("play_rows") * threshold >= total).select(
+    heavy = F.col("play_rows") * F.lit(1.0 / min_share) >= total if min_share else F.lit(True)
+    return per_user.filter(heavy).select(
         "user_id",
         "play_rows",
         (F.col("play_rows") / total).cast("double").alias("share"),

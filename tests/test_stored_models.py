@@ -7,7 +7,8 @@ import pytest
 
 from encore.operators.als import fold_in_users, item_factors, released, train_als, user_factors
 from encore.operators.names import suggest_aliases
-from encore.operators.recommend import gini, top_k_all_users
+from encore.operators.recommend import gini, name_recommendations, top_k_all_users
+from encore.operators.tuning import GRID, grid_search_als
 from encore.plans import inputs, models
 
 FACTORS = "id INT, features ARRAY<DOUBLE>"
@@ -93,3 +94,26 @@ def test_the_best_model_is_published_whole(spark, sf0001):
     assert row["users"] == canonical.select("user_id").distinct().count()
     assert row["artists"] == canonical.select("artist_id").distinct().count()
     assert {len(r["features"]) for r in spark.read.parquet(f"{tables}/best_model/user_factors").collect()} == {row["rank"]}
+
+
+def test_fold_in_without_a_model_gives_empty_vectors(spark):
+    plays = spark.createDataFrame([(7, 1, 3)], "user_id INT, artist_id INT, play_count INT")
+    assert [tuple(r) for r in fold_in_users(plays, spark.createDataFrame([], FACTORS)).collect()] == [(7, [])]
+
+
+def test_named_recommendations_drop_unnamed_and_repeat_twice_named_artists(spark):
+    top = spark.createDataFrame([(1, 10, 3.0), (2, 11, 2.0), (3, 12, 1.0)], "position INT, artist_id INT, score DOUBLE")
+    artists = spark.createDataFrame([(10, "Echo"), (12, "Nova"), (12, "Nova Trio"), (13, "Other")], "artist_id INT, name STRING")
+    got = sorted(tuple(r) for r in name_recommendations(top, artists).collect())
+    assert got == [(1, 10, 3.0, "Echo"), (3, 12, 1.0, "Nova"), (3, 12, 1.0, "Nova Trio")]
+
+
+def test_grid_search_ranks_every_combination(spark):
+    random = np.random.default_rng(3)
+    rows = [(int(u), int(i), 1 + int(u + i) % 5) for u, i in random.integers(0, 12, (80, 2))]
+    plays = spark.createDataFrame(rows, "user_id INT, artist_id INT, play_count INT")
+    held_out = plays.select("user_id", "artist_id").limit(20).checkpoint()
+    ranked = [r.asDict() for r in grid_search_als(plays, held_out, plays.select("artist_id").distinct(), seed=1).collect()]
+    assert {(r["rank"], r["reg_param"], r["alpha"]) for r in ranked} == set(GRID) and len(ranked) == 8
+    order = sorted(ranked, key=lambda r: (r["auc"], r["rank"], r["reg_param"], r["alpha"]), reverse=True)
+    assert [r["position"] for r in order] == list(range(1, 9))
