@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -18,17 +19,29 @@ CHAIN = 64
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
-def word_features(word: bytes) -> list[int]:
-    """Hashed features of a word: itself, its beginnings and ends, and its three-byte pieces."""
+def typical_words(runs: list[tuple[list[bytes], str]], least: int = 5, share: float = 0.95) -> dict[bytes, str]:
+    """Lexicon: the language of each word of which ``share`` of its ``least`` or more runs have one language."""
+    found: dict[bytes, Counter] = {}
+    for words, language in runs:
+        for word in set(words):
+            found.setdefault(word, Counter())[language] += 1
+    top = ((word, counts.total(), *counts.most_common(1)[0]) for word, counts in found.items())
+    return {word: language for word, total, language, n in top if total >= least and n >= share * total}
+
+
+def word_features(word: bytes, lexicon: dict[bytes, str]) -> list[int]:
+    """Hashed features of a word: itself, its beginnings and ends, its three-byte pieces, and its language in the lexicon."""
     edged = b"^" + word + b"$"
     parts = [b"=" + word, *(b"<" + word[:n] for n in (1, 2, 4)), *(b">" + word[-n:] for n in (1, 2, 4))]
     parts += [edged[i : i + 3] for i in range(min(len(edged) - 2, 60))]
+    if word in lexicon:
+        parts.append(b"@" + lexicon[word].encode())
     return [crc32(part) % FEATURES for part in parts]
 
 
-def emissions(words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def emissions(words: list[bytes], weights: np.ndarray, lexicon: dict[bytes, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores of each word for each language, and the features and starts they come from."""
-    features = [word_features(w) for w in words]
+    features = [word_features(w, lexicon) for w in words]
     starts = np.cumsum([0, *map(len, features)])[:-1]
     flat = np.fromiter((f for word in features for f in word), np.int64)
     return np.add.reduceat(weights[flat], starts, axis=0), flat, starts
@@ -62,6 +75,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    lexicon: dict[bytes, str]
 
 
 def fit(chains: list[tuple[list[bytes], str]], rounds: int = 3, batch: int = 64, rate: float = 0.5, seed: int = 0) -> LanguageModel:
@@ -72,7 +86,7 @@ def fit(chains: list[tuple[list[bytes], str]], rounds: int = 3, batch: int = 64,
     Gradients of the likelihood come from forward-backward; steps shrink per feature.
     """
     languages = sorted({language for _, language in chains})
-    count = len(languages)
+    count, lexicon = len(languages), typical_words(chains)
     weights, transitions = np.zeros((FEATURES, count)), np.zeros((count, count))
     seen, seen_moves = np.full((FEATURES, 1), 1e-3), 1e-3
     random = np.random.default_rng(seed)
@@ -84,7 +98,7 @@ def fit(chains: list[tuple[list[bytes], str]], rounds: int = 3, batch: int = 64,
             pairs = order[start : start + batch]
             words = [w for pair in pairs for i in pair for w in chains[i][0][:size]]
             gold = np.array([[languages.index(chains[i][1]) for i in pair] for pair in pairs]).repeat(size, axis=1)
-            scores, flat, starts = emissions(words, weights)
+            scores, flat, starts = emissions(words, weights, lexicon)
             found, moves = forward_backward(scores.reshape(len(pairs), 2 * size, count), transitions)
             wrong = (found - np.eye(count)[gold]).reshape(-1, count)
             used, at = np.unique(flat, return_inverse=True)
@@ -95,13 +109,13 @@ def fit(chains: list[tuple[list[bytes], str]], rounds: int = 3, batch: int = 64,
             np.subtract.at(moves, (gold[:, :-1], gold[:, 1:]), 1)
             seen_moves += (moves**2).sum()
             transitions -= rate * moves / np.sqrt(seen_moves)
-    return LanguageModel(languages, weights.astype(np.float32), transitions.astype(np.float32))
+    return LanguageModel(languages, weights.astype(np.float32), transitions.astype(np.float32), lexicon)
 
 
 class Labeller:
     def __init__(self, model: LanguageModel):
         self.model, self.count = model, len(model.languages)
-        self.table = WordTable(lambda words: [row.tobytes() for row in emissions(words, model.weights)[0]])
+        self.table = WordTable(lambda words: [row.tobytes() for row in emissions(words, model.weights, model.lexicon)[0]])
 
     def probabilities(self, split: list[list[bytes]]) -> list[np.ndarray]:
         """Per text, the probability of each language at each word; chains of up to CHAIN words."""
