@@ -88,7 +88,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequ
 
     ``order`` may name ``batch`` (the delta's batch id) or any value column.
     The resolution is one aggregation with map-side combine on the keys."""
-    deltas = spark.read.parquet(path)
+    return latest_rows(spark.read.parquet(path), keys, order)
+
+
+def latest_rows(deltas: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row greatest in ``order``, without its ``batch``."""
     values = [c for c in deltas.columns if c not in keys and c != "batch"]
     latest = deltas.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order])).alias("_row")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.sources.lines import LINES_SCHEMA
-from encore.sources.store import never_written, read_latest, tables_root, work_root, write_delta
+from encore.sources.store import latest_rows, never_written, tables_root, work_root, write_delta
 
 
 def stream_lines(
@@ -30,7 +31,7 @@ def line_tables(source_dir: str, family: str) -> str:
 
 # Version of the streaming state and sink layouts.  A checkpoint written by
 # another layout is never resumed: the default folders include this number.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def stream_locations(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
@@ -80,17 +81,28 @@ def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str], schema: str) -> DataFrame:
-    """Latest row per key of a delta table, or an empty table before any
-    batch was written."""
-    try:
-        return read_latest(spark, table, keys, order)
-    except AnalysisException as error:
-        if not never_written(error):
-            raise
-        return spark.createDataFrame([], schema)
+def changes(checkpoint: str) -> str:
+    """Where a stream's changes are kept, one delta per batch.  They lie beside its
+    progress: a stream that starts anew also starts with no changes."""
+    return f"{checkpoint.rstrip('/')}_changes"
+
 
+def merged_changes(spark: SparkSession, checkpoint: str, keys: Sequence[str], order: Sequence[str], schema: str) -> DataFrame:
+    """The latest row per key of a stream's changes, or an empty table before any.
 
-def changes(table: str) -> str:
-    """Where the per-batch changes behind a published table are kept."""
-    return f"{table.rstrip('/')}_changes"
+    Each run merges the batches since the last merge into its result, so it reads
+    no older ones, however long the stream has run.  A merge counts once it is
+    noted as finished; one that broke off is done again."""
+    merged, finished = f"{checkpoint.rstrip('/')}_merged", f"{checkpoint.rstrip('/')}_merges"
+    before = read_table(spark, finished, "batch BIGINT").agg(F.max("batch")).first()[0]
+    rows = read_table(spark, changes(checkpoint), f"{schema}, batch INT")
+    if before is not None:
+        earlier = spark.read.parquet(f"{merged}/{before}").withColumn("batch", F.lit(before))
+        rows = rows.filter(F.col("batch") > before).unionByName(earlier)
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    if last != before:
+        latest_rows(rows, keys, order).write.mode("overwrite").parquet(f"{merged}/{last}")
+        spark.createDataFrame([(last,)], "batch BIGINT").write.mode("append").parquet(finished)
+    return spark.read.parquet(f"{merged}/{last}")

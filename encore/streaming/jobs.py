@@ -23,8 +23,8 @@ from encore.streaming.common import (
     changes,
     finish,
     line_tables,
+    merged_changes,
     read_table,
-    read_upserted,
     stream_lines,
     stream_locations,
     upsert_deltas,
@@ -95,9 +95,9 @@ def stream_user_totals(
     are written as a delta, and the latest are published."""
     ck, out = _where(spark, data_dir, "user_totals", checkpoint, table)
     parsed = parse_play_lines(_source(spark, data_dir, PLAY_LINES, max_files))
-    finish(upsert_deltas(_totals(parsed, "user_id"), changes(out), ck))
+    finish(upsert_deltas(_totals(parsed, "user_id"), changes(ck), ck))
     schema = "user_id INT, play_rows BIGINT, total_plays BIGINT"
-    return save_table(read_upserted(spark, changes(out), ["user_id"], ["batch"], schema), out)
+    return save_table(merged_changes(spark, ck, ["user_id"], ["batch"], schema), out)
 
 
 def stream_artist_totals(
@@ -109,9 +109,9 @@ def stream_artist_totals(
     plays that were counted before it."""
     ck, out = _where(spark, data_dir, "artist_totals", checkpoint, table)
     parsed = parse_play_lines(_source(spark, data_dir, PLAY_LINES, max_files))
-    finish(upsert_deltas(_totals(parsed, "artist_id"), changes(out), ck))
+    finish(upsert_deltas(_totals(parsed, "artist_id"), changes(ck), ck))
     schema = "artist_id INT, play_rows BIGINT, total_plays BIGINT"
-    played = read_upserted(spark, changes(out), ["artist_id"], ["batch"], schema)
+    played = merged_changes(spark, ck, ["artist_id"], ["batch"], schema)
     landed = read_table(spark, line_tables(data_dir, ALIAS_LINES), LINES_SCHEMA)
     canonical = canonicalize_plays(played, resolve_aliases(parse_alias_lines(landed)))
     totals = canonical.groupBy("artist_id").agg(F.sum("play_rows").alias("play_rows"), F.sum("total_plays").alias("total_plays"))
@@ -129,9 +129,9 @@ def stream_artist_names(
     latest = loaded.groupBy("artist_id").agg(
         F.max_by(F.struct("name", "file_name", "line_no"), input_position()).alias("_latest")
     ).select("artist_id", "_latest.name", "_latest.file_name", "_latest.line_no")
-    finish(upsert_deltas(latest, changes(out), ck))
+    finish(upsert_deltas(latest, changes(ck), ck))
     schema = "artist_id INT, name STRING, file_name STRING, line_no BIGINT"
-    return save_table(read_upserted(spark, changes(out), ["artist_id"], ["file_name", "line_no"], schema), out)
+    return save_table(merged_changes(spark, ck, ["artist_id"], ["file_name", "line_no"], schema), out)
 
 
 def stream_alias_resolution(
@@ -151,7 +151,7 @@ def stream_alias_resolution(
         .agg(F.max_by(F.struct("good_id", "file_name", "line_no"), input_position()).alias("_kept"))
         .select("bad_id", "_kept.good_id", "_kept.file_name", "_kept.line_no")
     )
-    finish(upsert_deltas(kept, changes(out), ck))
+    finish(upsert_deltas(kept, changes(ck), ck))
     schema = "bad_id INT, good_id INT, file_name STRING, line_no BIGINT"
-    edges = read_upserted(spark, changes(out), ["bad_id"], ["file_name", "line_no"], schema)
+    edges = merged_changes(spark, ck, ["bad_id"], ["file_name", "line_no"], schema)
     return save_table(resolve_edges(edges.select("bad_id", "good_id")).select("bad_id", "good_id"), out)

@@ -11,7 +11,9 @@ from encore.operators.aliases import resolve_aliases
 from encore.operators.names import latest_artist_names, merge_artist_names
 from encore.sources.aliases import load_aliases
 from encore.sources.artists import parse_artist_lines
+from encore.sources.store import write_delta
 from encore.streaming import jobs
+from encore.streaming.common import changes, merged_changes
 from helpers import lines
 
 
@@ -146,3 +148,27 @@ def test_a_later_alias_moves_plays_already_counted(spark):
     land(folder, "alias_lines", 0, as_rows(["10\t11"], "l/0000.txt"))
     assert total() == [(11, 2, 7)]
     assert sorted(map(tuple, spark.read.parquet(f"{base}/out").collect())) == [(11, 2, 7)]
+
+
+def test_changes_are_merged_once(spark):
+    checkpoint, schema = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck", "user_id INT, plays INT"
+    merge = lambda: sorted(map(tuple, merged_changes(spark, checkpoint, ["user_id"], ["batch"], schema).collect()))
+    write = lambda batch, *rows: write_delta(spark.createDataFrame(rows, schema), changes(checkpoint), batch)
+    assert merge() == []
+    write(0, (1, 5), (2, 6))
+    write(1, (1, 7))
+    assert merge() == merge() == [(1, 7), (2, 6)]
+    write(0, (2, 99))  # a batch merged before is not read again
+    write(2, (3, 8), (1, 1))
+    assert merge() == [(1, 1), (2, 6), (3, 8)]
+
+
+def test_a_stream_without_its_progress_starts_anew(spark):
+    folder, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(folder, "play_lines", 0, as_rows(["1 10 3"], "p/0000.txt"))
+    land(folder, "play_lines", 1, as_rows(["2 10 3"], "p/0001.txt"))
+    land(other, "play_lines", 0, as_rows(["3 10 4"], "p/0000.txt"))
+    jobs.stream_user_totals(spark, folder, checkpoint=f"{base}/ck", table=f"{base}/out", max_files=1)
+    again = jobs.stream_user_totals(spark, other, checkpoint=f"{base}/ck2", table=f"{base}/out")
+    assert list(map(tuple, again.collect())) == [(3, 1, 4)]
