@@ -37,10 +37,12 @@ class ItemIndex:
 
     An item's scores are divided by its score against itself, so they run up to about 1 and
     one threshold serves short and long items. Items lie in blocks of BLOCK, and
-    each word knows its highest score in every block.
+    each word knows its highest score in every block. ``one_text`` marks items whose
+    question and answer are pieces of one text.
     """
 
-    def __init__(self, questions: list[str], answers: list[str]):
+    def __init__(self, questions: list[str], answers: list[str], one_text: list[bool] | None = None):
+        self.one_text = one_text or [False] * len(questions)
         self.questions = [plain_words(q.encode()) for q in questions]
         self.answers = [plain_words(a.encode()) for a in answers]
         counts = [Counter(q + a) for q, a in zip(self.questions, self.answers)]
@@ -114,8 +116,9 @@ class ItemIndex:
         for n, block in self.live_blocks(words, threshold):
             passage = words[n * self.longest : (n + 2) * self.longest]
             for item, score in self.search(set(passage), block, threshold):
-                question, answer = (shared(part[item], passage) for part in (self.questions, self.answers))
-                if min(question, answer) >= overlap:
+                parts = self.questions[item], self.answers[item]
+                question, answer = (shared(part, passage) for part in parts)
+                if min(question, answer) >= overlap or self.one_text[item] and shared(sum(parts, []), passage) >= overlap:
                     best[item] = max(best.get(item, (item, 0.0, 0.0, 0.0)), (item, score, question, answer))
         return sorted(best.values())
 
@@ -131,15 +134,18 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Rows ``(doc_id, item_id, score, question_overlap, answer_overlap)``, one per document and leaked item.
 
-    ``items`` has columns ``item_id``, ``question`` and ``answer``. A passage is a
+    ``items`` has columns ``item_id``, ``question`` and ``answer``, and may have a boolean
+    ``one_text``, true where these two are pieces of one text. A passage is a
     candidate for every item with at least ``threshold`` of the item's own BM25 score,
     and a leak if it also holds ``overlap`` of the five-word shingles of both the question and
-    the answer (a shorter one as a whole). Items without words never leak, and null or
+    the answer (a shorter one as a whole), or of the one text that they come from, so that a
+    changed word near its end doesn't hide a copy. Items without words never leak, and null or
     empty texts have no leaks. Items are indexed in blocks of about ``block_bytes`` of
     text, so what is sent to the tasks is bounded; each block is one more pass over the
     documents.
     """
-    items = items.select("item_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")))
+    one_text = F.coalesce("one_text", F.lit(False)) if "one_text" in items.columns else F.lit(False)
+    items = items.select("item_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")), one_text.alias("one_text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("question") + F.octet_length("answer")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     found = [_leaks_of_block(docs, rows, threshold, overlap, id_col, text_col) for rows in _blocks(items, blocks)]
@@ -159,7 +165,7 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, threshold: float, overlap
     table = table.loc[np.array([bool(plain_words(f"{q} {a}".encode())) for q, a in zip(table["question"], table["answer"])], bool)]
     starts = range(0, len(table), ITEMS_PER_INDEX)
     parts = [table.iloc[n : n + ITEMS_PER_INDEX] for n in starts]
-    indexes = docs.sparkSession.sparkContext.broadcast([ItemIndex(list(p["question"]), list(p["answer"])) for p in parts])
+    indexes = docs.sparkSession.sparkContext.broadcast([ItemIndex(*(p[c].tolist() for c in ("question", "answer", "one_text"))) for p in parts])
 
     def prepare():
         def find(text: bytes) -> list[dict]:
@@ -181,4 +187,5 @@ def question_and_answer(items: DataFrame, text_col: str = "text") -> DataFrame:
     words = F.split(F.trim(F.coalesce(F.col(text_col), F.lit(""))), r"\s+")
     cut = F.ceil(F.size(words) * 0.75).cast("int")
     part = lambda start, length: F.array_join(F.slice(words, start, length), " ")
-    return items.select("item_id", part(F.lit(1), cut).alias("question"), part(cut + 1, F.size(words)).alias("answer"))
+    question, answer = part(F.lit(1), cut), part(cut + 1, F.size(words))
+    return items.select("item_id", question.alias("question"), answer.alias("answer"), F.lit(True).alias("one_text"))
