@@ -61,18 +61,19 @@ def _linked_parts(parts: DataFrame, scope: int) -> DataFrame:
 
     A part complements another if their roles differ and one of them is a secret. Each
     part is entered in all stretches of ``scope`` characters that its scope touches, and a
-    weak part is matched in the stretch where it starts, so work is linear in the
-    text, however many parts it has.
+    weak part is matched in all stretches that it touches itself, so work is linear in
+    the text, however many parts it has and however long they are.
     """
     roles = F.array(*(F.lit(role) for *_, role in STRONG + WEAK))
     part = parts.select("doc_id", "text_key", F.explode("parts").alias("part")).select("doc_id", "text_key", "part.*")
     part = part.withColumn("role", F.element_at(roles, F.col("rank") + 1))
-    stretches = F.sequence(F.floor(F.greatest(F.col("start") - scope, F.lit(0)) / scope), F.floor((F.col("end") + scope) / scope))
-    near, weak = part.withColumn("stretch", F.explode(stretches)).alias("n"), part.where(F.col("rank") >= len(STRONG)).alias("w")
+    stretches = lambda around: F.explode(F.sequence(F.floor(F.greatest(F.col("start") - around, F.lit(0)) / scope), F.floor((F.col("end") + around) / scope)))
+    near = part.withColumn("stretch", stretches(scope)).alias("n")
+    weak = part.where(F.col("rank") >= len(STRONG)).withColumn("stretch", stretches(0)).alias("w")
     together = [
         F.col("n.doc_id").eqNullSafe(F.col("w.doc_id")),
         F.col("n.text_key") == F.col("w.text_key"),
-        F.col("n.stretch") == F.floor(F.col("w.start") / scope),
+        F.col("n.stretch") == F.col("w.stretch"),
         F.col("n.role") != F.col("w.role"),
         (F.col("n.role") == "secret") | (F.col("w.role") == "secret"),
         F.col("n.start") - F.col("w.end") <= scope,
