@@ -12,6 +12,23 @@ from encore.llm.texts import per_text, plain_words
 #: Short phrases that name a license, with its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+GNU = {
+    "general": {"gpl-2": "2", "gpl-3": "3"},
+    "library general": {"lgpl-2": "2"},
+    "lesser general": {"lgpl-2.1": "2 1", "lgpl-3": "3"},
+    "affero general": {"agpl-3": "3"},
+}
+CREATIVE_COMMONS = {
+    "cc-by": ["attribution", "by"],
+    "cc-by-sa": ["attribution sharealike", "attribution share alike", "by sa"],
+    "cc-by-nd": ["attribution noderivatives", "attribution noderivs", "attribution no derivative works", "by nd"],
+}
+BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of
+    conditions and the following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice
+    this list of conditions and the following disclaimer in the documentation and or other materials provided with the
+    distribution"""
+
 #: Wording of license notices, with its label. Text in [[ ]] may be left out, and <<n>> stands for up to n words of any kind.
 TEMPLATES = [
     ("mit", "released under the [[terms of the]] mit license"),
@@ -28,7 +45,35 @@ TEMPLATES = [
     ("apache-2", "licensed under the apache license version 2 [[0]]"),
     ("cc-by-nc", "licensed under [[a]] [[the]] cc by nc [[sa]] [[nd]] 4 0"),
     ("cc-by-nc", "licensed under [[a]] [[the]] creative commons attribution noncommercial <<4>> license"),
-    ("gpl-3", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]] version 3"),
+    *(
+        (label, f"under the [[terms of the]] gnu {kind} public license [[as published by the free software foundation]] [[either]] version {version}")
+        for kind, versions in GNU.items()
+        for label, version in versions.items()
+    ),
+    ("mpl-2", "subject to the terms of the mozilla public license <<1>> 2 0"),
+    ("mpl-1.1", "subject to the mozilla public license version 1 1"),
+    ("bsd-2", BSD + " this software is provided by"),
+    ("bsd-3", BSD + " [[3]] neither the name of <<12>> may be used to endorse or promote products derived from this software"),
+    ("bsd-3", BSD + " [[3]] neither the name of <<12>> nor the names of <<4>> contributors may be used to endorse or promote products"),
+    ("bsd-4", BSD + " [[3]] all advertising materials mentioning features or use of this software must display the following"),
+    ("bsd", "governed by a bsd style license"),
+    *((f"bsd-{n}", f"licensed under the [[terms of the]] bsd {n} clause [[simplified]] [[new]] license") for n in (2, 3)),
+    *(
+        (label, f"licensed under [[a]] [[the]] {'cc' if name.startswith('by') else 'creative commons'} {name} {version}")
+        for label, names in CREATIVE_COMMONS.items()
+        for name in names
+        for version in ("4 0", "3 0", "2 5", "2 0")
+    ),
+    ("cc0", "to the extent possible under law <<12>> waived all copyright and related or neighboring rights to"),
+    ("epl-2", "under the terms of the eclipse public license <<1>> 2 0"),
+    ("epl-1", "under the terms of the eclipse public license v1 0"),
+    ("bsl-1", "distributed under the boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    (
+        "zlib",
+        """permission is granted to anyone to use this software for any purpose including commercial applications and to
+        alter it and redistribute it freely subject to the following restrictions""",
+    ),
     (
         "isc",
         """permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
