@@ -22,9 +22,13 @@ from encore.sources.store import work_root
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language, such as those without letters."""
-    unknown = identify_languages(docs, docs).where("lang_pred = 'und'").select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti")
+    """Drop documents that have no language because their text is null or has no letter.
+
+    Texts with letters stay even if no language could be learned.
+    """
+    unknown = identify_languages(docs, docs).where("lang_pred = 'und'").select(F.col("doc_id").alias("unknown_id"))
+    lettered = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
+    return docs.join(unknown, (docs["doc_id"] == F.col("unknown_id")) & ~lettered, "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

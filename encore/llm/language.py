@@ -145,12 +145,17 @@ def forward(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def training_runs(docs: DataFrame, max_docs: int, run_words: int = 16, runs_per_doc: int = 4) -> list[tuple[list[bytes], str]]:
-    """Runs of words spread over whole texts, of at most about ``max_docs`` documents with a language."""
+    """Runs of words spread over whole texts, of at most about ``max_docs`` documents with a language.
+
+    A text shorter than a run is repeated until it fills one.
+    """
 
     def prepare():
         def cut(text: bytes) -> list[str]:
             words = plain_words(text)
-            places = np.linspace(0, len(words) - run_words, runs_per_doc).astype(int) if len(words) >= run_words else []
+            if len(words) < run_words:
+                words = (words * run_words)[:run_words]
+            places = np.linspace(0, len(words) - run_words, runs_per_doc).astype(int) if words else []
             return [b" ".join(words[i : i + run_words]).decode() for i in dict.fromkeys(places)]
 
         return lambda texts: [[cut(t) for t in texts]]

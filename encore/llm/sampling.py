@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Hash values that a sample is a share of; so many that the share of a few rows among billions isn't rounded to none.
+HASHES = 1 << 62
+
 
 def is_held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from."""
@@ -17,7 +20,7 @@ def hashed_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     The same rows are chosen again on every run and partitioning.
     """
     share = min(1.0, 0.95 * max_rows / max(1, rows.count()))
-    return rows if share == 1.0 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return rows if share == 1.0 else rows.where(F.pmod(F.xxhash64(key), F.lit(HASHES)) < int(share * HASHES))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int) -> DataFrame:
