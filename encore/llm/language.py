@@ -16,9 +16,23 @@ from encore.llm.texts import WordTable, per_text, plain_words
 
 FEATURES = 1 << 18
 CHAIN = 64
+#: Three-byte pieces of a word that become features.
+PIECES = 60
+FEW_CHARACTERS = re.compile(rb"(?:[^\x80-\xbf][\x80-\xbf]*){1,4}")
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
+def short_words(text: bytes) -> list[bytes]:
+    """Words of a text; one with characters beyond ASCII that is too long to be read whole is cut every four characters.
+
+    Scripts without spaces write whole lines as one such word.
+    """
+    words = plain_words(text)
+    if max(map(len, words), default=0) <= PIECES:
+        return words
+    return [part for w in words for part in ([w] if len(w) <= PIECES or w.isascii() else FEW_CHARACTERS.findall(w))]
+
+
 def typical_words(runs: list[tuple[list[bytes], str]], least: int = 5, share: float = 0.95) -> dict[bytes, str]:
     """Lexicon: the language of each word of which ``share`` of its ``least`` or more runs have one language."""
     found: dict[bytes, Counter] = {}
@@ -33,7 +47,7 @@ def word_features(word: bytes, lexicon: dict[bytes, str]) -> list[int]:
     """Hashed features of a word: itself, its beginnings and ends, its three-byte pieces, and its language in the lexicon."""
     edged = b"^" + word + b"$"
     parts = [b"=" + word, *(b"<" + word[:n] for n in (1, 2, 4)), *(b">" + word[-n:] for n in (1, 2, 4))]
-    parts += [edged[i : i + 3] for i in range(min(len(edged) - 2, 60))]
+    parts += [edged[i : i + 3] for i in range(min(len(edged) - 2, PIECES))]
     if word in lexicon:
         parts.append(b"@" + lexicon[word].encode())
     return [crc32(part) % FEATURES for part in parts]
@@ -134,7 +148,7 @@ class Labeller:
         labels, scores = ["und"] * len(texts), [0.0] * len(texts)
         lettered = [i for i, t in enumerate(texts) if ASCII_LETTER.search(t) or any(c.isalpha() for c in t.decode())]
         if lettered and self.count:
-            for i, found in zip(lettered, self.probabilities([plain_words(texts[i]) for i in lettered])):
+            for i, found in zip(lettered, self.probabilities([short_words(texts[i]) for i in lettered])):
                 mean = found.mean(axis=0, dtype=float)
                 labels[i], scores[i] = self.model.languages[int(mean.argmax())], min(1.0, float(mean.max()))
         return [labels, scores]
@@ -152,7 +166,7 @@ def training_runs(docs: DataFrame, max_docs: int, run_words: int = 16, runs_per_
 
     def prepare():
         def cut(text: bytes) -> list[str]:
-            words = plain_words(text)
+            words = short_words(text)
             if len(words) < run_words:
                 words = (words * run_words)[:run_words]
             places = np.linspace(0, len(words) - run_words, runs_per_doc).astype(int) if words else []
