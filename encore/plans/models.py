@@ -9,10 +9,11 @@ from encore.operators import activity, lookup
 from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
 from encore.operators.evaluation import evaluate_auc, popularity_hits_at_k, precision_recall_at_k
-from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items, top_k_all_users
+from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items
 from encore.operators.sampling import sample_negatives
 from encore.operators.scoring import score_by_popularity, training_popularity
 from encore.operators.split import TRAIN, VALIDATION, side, split_plays
+from encore.operators.top_k import top_k_all_users
 from encore.operators.tuning import GRID, grid_search_als
 from encore.plans import inputs
 from encore.plans.inputs import GUEST_USER

@@ -7,7 +7,8 @@ import pytest
 
 from encore.operators.als import fold_in_users, item_factors, released, train_als, user_factors
 from encore.operators.names import suggest_aliases
-from encore.operators.recommend import gini, name_recommendations, top_k_all_users
+from encore.operators.recommend import gini, name_recommendations
+from encore.operators.top_k import top_k_all_users
 from encore.operators.tuning import GRID, grid_search_als
 from encore.plans import inputs, models
 
