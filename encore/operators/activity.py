@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.aliases import canonicalize_plays
 from encore.operators.ordering import top_k_per_group
 
 
@@ -25,9 +26,9 @@ def artist_catalog(plays: DataFrame) -> DataFrame:
     return plays.select("artist_id").distinct()
 
 
-def artist_popularity(plays: DataFrame) -> DataFrame:
+def artist_popularity(plays: DataFrame, alias_map: DataFrame | None = None) -> DataFrame:
     """Exact 64-bit sum of play counts per artist, as a double."""
-    return plays.groupBy("artist_id").agg(_total_plays().cast("double").alias("popularity"))
+    return artist_totals(plays, alias_map).select("artist_id", F.col("total_plays").cast("double").alias("popularity"))
 
 
 def artist_listener_counts(plays: DataFrame) -> DataFrame:
@@ -39,11 +40,20 @@ def artist_listener_counts(plays: DataFrame) -> DataFrame:
     )
 
 
-def artist_totals(plays: DataFrame) -> DataFrame:
-    """Per artist: play rows and total plays."""
-    return plays.groupBy("artist_id").agg(
+def artist_totals(plays: DataFrame, alias_map: DataFrame | None = None) -> DataFrame:
+    """Per artist: play rows and total plays.
+
+    Given an alias map, plays are summed per artist id as played, and only these
+    few sums are mapped to canonical artists and summed again; no play
+    is joined."""
+    totals = plays.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("play_rows"), _total_plays().alias("total_plays")
     )
+    if alias_map is None:
+        return totals
+    return canonicalize_plays(totals, alias_map).groupBy("artist_id").agg(
+        F.sum("play_rows").alias("play_rows"), F.sum("total_plays").alias("total_plays")
+    )
 
 
 def user_activity_summary(plays: DataFrame) -> DataFrame:
@@ -69,11 +79,11 @@ def canonical_pair_totals(plays: DataFrame) -> DataFrame:
     )
 
 
-def top_artists_named(plays: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
+def top_artists_named(plays: DataFrame, names: DataFrame, k: int = 20, alias_map: DataFrame | None = None) -> DataFrame:
     """The k artists with the most total plays, best first, with their
     current name (NULL when unnamed).  Planned as a per-task top-k merge, so
     only k rows per task reach the final ordering."""
-    totals = plays.groupBy("artist_id").agg(_total_plays().alias("total_plays"))
+    totals = artist_totals(plays, alias_map).select("artist_id", "total_plays")
     top = totals.orderBy(F.desc("total_plays"), F.asc("artist_id")).limit(k)
     ranked = top.withColumn(
         "position",
@@ -84,12 +94,12 @@ def top_artists_named(plays: DataFrame, names: DataFrame, k: int = 20) -> DataFr
     )
 
 
-def unnamed_played_artists(plays: DataFrame, artists: DataFrame) -> DataFrame:
+def unnamed_played_artists(plays: DataFrame, artists: DataFrame, alias_map: DataFrame | None = None) -> DataFrame:
     """Played artists with no loaded name line, with their activity.  Plays
     are aggregated per artist before the anti-join, so only one row per
     artist meets the name table."""
     named = artists.select("artist_id")
-    return artist_totals(plays).join(named, "artist_id", "left_anti")
+    return artist_totals(plays, alias_map).join(named, "artist_id", "left_anti")
 
 
 def power_of_two_floor(value: Column) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.activity import artist_totals
+
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -44,9 +46,9 @@ def approx_distinct_artists(plays: DataFrame, lg_config_k: int = 16) -> DataFram
     )
 
 
-def approx_top_artists(plays: DataFrame, k: int = 20) -> DataFrame:
+def approx_top_artists(plays: DataFrame, k: int = 20, alias_map: DataFrame | None = None) -> DataFrame:
     """Heavy hitters: the k artists on the most play rows.  Row counts per
     artist are combined map-side, so the shuffle carries one counter per
     artist and task; the counts are exact, well inside any sketch bound."""
-    counts = plays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("rows_est"))
+    counts = artist_totals(plays, alias_map).select("artist_id", F.col("play_rows").alias("rows_est"))
     return counts.orderBy(F.desc("rows_est"), F.asc("artist_id")).limit(k)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import activity, lookup
 from encore.operators.als import item_factors, recommend_all_users as all_users_top_k
 from encore.operators.als import released, train_als as fit, user_factors
-from encore.operators.evaluation import evaluate_auc, popularity_hits_at_k, precision_recall_at_k
+from encore.operators.evaluation import compare_auc, evaluate_auc, popularity_hits_at_k, precision_recall_at_k, user_auc
 from encore.operators.recommend import coverage, name_recommendations, recommend_top_k, similar_items
 from encore.operators.sampling import sample_negatives
-from encore.operators.scoring import score_by_popularity, training_popularity
+from encore.operators.scoring import score_by_factors, score_by_popularity, training_popularity
 from encore.operators.split import TRAIN, VALIDATION, side, split_plays
 from encore.operators.top_k import top_k_all_users
 from encore.operators.tuning import GRID, grid_search_als
@@ -105,10 +107,10 @@ def evaluate_recommenders(
     per grid point, ranked.  The split is computed once and checkpointed, so
     both sides are reused by every fit and evaluation.  Each evaluation has
     its own fresh negative sample from the catalogue of all canonical plays;
-    the nine samples are drawn in one batched job.  All three line families
-    are loaded first, so a job without usable artist names fails early."""
-    if inputs.artists(spark, data_dir).isEmpty():
-        raise ValueError("no artist line can be loaded")
+    the nine samples are drawn in one batched job.  The artist lines are loaded
+    as well, so that an unreadable table fails the job before a model is
+    trained; lines that can't be loaded don't."""
+    inputs.artists(spark, data_dir).agg(F.max("name")).first()
     canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
     tagged = split_plays(canonical, validation_fraction, seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
     catalog = activity.artist_catalog(tagged).checkpoint()
@@ -134,15 +136,21 @@ def evaluate_recommenders(
 
 
 def publish_best_model(
-    spark: SparkSession, data_dir: str, seed: int = 42, grid=GRID, blocks: int | None = None, tables: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    grid=GRID,
+    blocks: int | None = None,
+    tables: str | None = None,
+    split: Callable[[DataFrame], DataFrame] = split_plays,
 ) -> DataFrame:
-    """Search the grid on a random split, fit the best point again on all
+    """Search the grid on a split, by default a random one, fit the best point again on all
     canonical plays and publish its factor tables in the folder ``best_model``;
     ``recommend_from_stored_model`` reads them when given that folder.  Returns
     ``(rank, reg_param, alpha, auc, users, artists)``.  The old tables
     stay until the new model is complete."""
     canonical = inputs.canonical_plays(spark, data_dir, keep_position=True)
-    tagged = split_plays(canonical, seed=seed).select("user_id", "artist_id", "play_count", "side").checkpoint()
+    tagged = split(canonical).select("user_id", "artist_id", "play_count", "side").checkpoint()
     held_out = side(tagged, VALIDATION).select("user_id", "artist_id")
     ranked = grid_search_als(side(tagged, TRAIN), held_out, activity.artist_catalog(tagged).checkpoint(), grid=grid, seed=seed, blocks=blocks)
     best = ranked.filter("position = 1").select("rank", "reg_param", "alpha", "auc").first()
@@ -169,6 +177,24 @@ def recommend_from_stored_model(spark: SparkSession, data_dir: str, k: int = 5,
     return top.join(names, "artist_id", "left").select("user_id", "position", "artist_id", "score", "name")
 
 
+def compare_with_baseline(train: DataFrame, held_out: DataFrame, catalog: DataFrame, seed: int = 42, blocks: int | None = None) -> DataFrame:
+    """Whether ALS (rank 10, regularization 1.0, alpha 40) beats popularity.
+
+    Both are trained on ``train`` (``user_id, artist_id, play_count``) and score the same
+    ``held_out`` pairs and the same negatives.  Returns ``(user_id, auc_als, auc_popularity,
+    difference, low, high)`` per user, and with a null ``user_id`` the means over all
+    users and the 95% interval of the mean difference; no rows without users."""
+    train, held_out = train.checkpoint(), held_out.select("user_id", "artist_id").checkpoint()
+    negatives = sample_negatives(held_out, catalog, seed=seed)
+    popularity = training_popularity(train)
+    by_popularity = user_auc(*(score_by_popularity(pairs, popularity) for pairs in (held_out, negatives)))
+    model = fit(train, rank=10, reg_param=1.0, alpha=40.0, seed=seed, blocks=blocks)
+    with released(model) as fitted:
+        factors = user_factors(fitted), item_factors(fitted)
+        by_model = user_auc(*(score_by_factors(pairs, *factors) for pairs in (held_out, negatives))).checkpoint()
+    return compare_auc(by_model, by_popularity, seed)
+
+
 def similar_artists(
     spark: SparkSession,
     data_dir: str,

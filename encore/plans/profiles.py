@@ -77,7 +77,7 @@ def artist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.artist_popularity(inputs.canonical_plays(spark, data_dir))
+    return activity.artist_popularity(inputs.plays(spark, data_dir), inputs.alias_map(spark, data_dir))
 
 
 def artist_listener_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,15 @@ def canonical_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists_named(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return activity.top_artists_named(inputs.canonical_plays(spark, data_dir), inputs.artist_names(spark, data_dir), k)
+    return activity.top_artists_named(
+        inputs.plays(spark, data_dir), inputs.artist_names(spark, data_dir), k, inputs.alias_map(spark, data_dir)
+    )
 
 
 def unnamed_played_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.unnamed_played_artists(inputs.canonical_plays(spark, data_dir), inputs.artists(spark, data_dir))
+    return activity.unnamed_played_artists(
+        inputs.plays(spark, data_dir), inputs.artists(spark, data_dir), inputs.alias_map(spark, data_dir)
+    )
 
 
 def play_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +160,7 @@ def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_artists(inputs.canonical_plays(spark, data_dir))
+    return approx.approx_top_artists(inputs.plays(spark, data_dir), alias_map=inputs.alias_map(spark, data_dir))
 
 
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

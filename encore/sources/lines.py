@@ -37,9 +37,9 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r`` and keep none of them; a
     byte-order mark is dropped.  ``file_name`` is the path below ``folder``.
-    Large files are read by many tasks: a first pass counts the lines of every
-    block of a file, and a line's number is its place in the block after the
-    lines of the blocks before."""
+    Large files are read by many tasks. The lines are stored with their places in the
+    blocks that the tasks read, so the text is read once; a line's number is its
+    place in the block after the lines of the blocks before."""
     placed = (
         spark.read.option("recursiveFileLookup", True)
         .text(folder)
@@ -49,6 +49,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_place"),
             F.col("value").alias("line"),
         )
+        .checkpoint()
     )
     blocks = placed.groupBy("_path", "_block").agg(F.min("_place").alias("_first"), F.count("line").alias("_lines"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
