@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,37 @@ WEAK = [
     ("endpoint", r"""\b(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?)""", 0, 7, "endpoint"),
 ]
 ORDER = [kind for kind, *_ in STRONG + WEAK]
+BLOCK = 256
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(array: Column) -> Column:
+    """The array cut into arrays of BLOCK elements; itself if it is empty."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.slice(array, first, BLOCK))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of 0 and all numbers before each one, and at last of all numbers.
+
+    An array that grows by one element is copied each time, so this goes block by block.
+    """
+    add = lambda found, x: F.concat(found, F.array(combine(F.element_at(found, -1), x)))
+    within = lambda part: F.aggregate(part, F.array(F.lit(0)), add)
+
+    def joined(blocks: Column) -> Column:
+        before = within(F.transform(blocks, lambda part: F.element_at(part, -1)))
+        moved = lambda first: F.transform(blocks, lambda part, n: F.transform(F.slice(part, 1, F.size(part) - 1), lambda x: combine(F.get(first, n), x)))
+        return _let(before, lambda first: F.concat(F.flatten(moved(first)), F.array(F.element_at(first, -1))))
+
+    return _let(F.transform(_in_blocks(numbers), within), joined)
+
+
 def _spans(text: Column, rule: tuple) -> Column:
     """Spans of a pattern's leftmost matches that don't overlap, in code points, end exclusive.
 
@@ -33,17 +62,24 @@ def _spans(text: Column, rule: tuple) -> Column:
     """
     kind, pattern, group, least, _ = rule
     whole, measured = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    steps = F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("match"), measured.alias("part"))
+    steps = F.zip_with(
+        F.slice(F.split(text, pattern), 1, F.size(whole)),
+        F.arrays_zip(whole.alias("match"), measured.alias("part")),
+        lambda gap, found: F.struct(F.length(gap).alias("gap"), F.length(found["match"]).alias("match"), F.length(found["part"]).alias("part")),
+    )
+
+    def placed(steps: Column) -> Column:
+        ends = _running(F.transform(steps, lambda s: s["gap"] + s["match"]), lambda a, b: a + b)
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["match"])
-        span = F.array(F.struct(start.alias("start"), F.lit(ORDER.index(kind)).alias("rank"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(step["part"]) >= least, F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
+        def span(step: Column, n: Column, before: Column) -> Column:
+            start = F.get(before, n) + step["gap"]
+            return F.struct(start.alias("start"), F.lit(ORDER.index(kind)).alias("rank"), (start + step["match"]).alias("end"), step["part"].alias("part"))
 
-    none = F.array().cast(SPAN)
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+        return _let(ends, lambda before: F.transform(steps, lambda step, n: span(step, n, before)))
+
+    found = F.filter(_let(steps, placed), lambda s: s["part"] >= least)
+    plain = F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
+    return F.when(text.rlike(pattern), plain).otherwise(F.array().cast(SPAN))
 
 
 def _joined(text: Column, rules: list[tuple]) -> Column:
@@ -109,13 +145,22 @@ def find_secrets(docs: DataFrame, scope: int = 120, id_col: str = "doc_id", text
 
 
 def redacted(text: Column, spans: Column, mark: str = "[removed]") -> Column:
-    """The text with each span, or run of spans that overlap, replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+    """The text with each span, or run of spans that overlap, replaced by a mark.
+
+    ``spans`` are sorted by start. The pieces between them are cut out of longer stretches of the
+    text, since finding a place in a text takes time in proportion to it.
+    """
+
+    def pieces(reach: Column) -> Column:
+        gaps = F.transform(spans, lambda s, n: F.struct(F.get(reach, n).alias("from"), s["start"].alias("to")))
+        rest = F.struct(F.element_at(reach, -1).alias("from"), F.length(text).alias("to"))
+        return F.filter(F.concat(gaps, F.array(rest)), lambda p: p["from"] <= p["to"])
 
-    def cut(state: Column, span: Column) -> Column:
-        piece = F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]))
-        kept = F.when((span["start"] >= state["at"]), F.concat(state["kept"], piece)).otherwise(state["kept"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("kept"))
+    def cut(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0))["from"], F.element_at(block, -1)["to"]
+        stretch = F.substring(text, first + 1, last - first)
+        return _let(stretch, lambda t: F.transform(block, lambda p: F.substring(t, p["from"] - first + 1, p["to"] - p["from"])))
 
-    rest = lambda state: F.array_join(F.concat(state["kept"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), mark)
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    kept = _let(_let(reach, pieces), lambda found: F.flatten(F.transform(_in_blocks(found), cut)))
+    return F.when(F.size(spans) > 0, F.array_join(kept, mark)).otherwise(text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -68,25 +69,31 @@ def _variants(value: Column, masks: list[int], combine) -> Column:
 def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Edges between fingerprints whose components are those of all pairs within ``max_bits``.
 
-    ``prints`` has one column of distinct fingerprints; ``max_bits`` is even. Only
-    fingerprints that share a covering bucket with another one go on. Two of them
-    are within ``max_bits`` exactly if some value lies within half that distance of
-    both, so each is sent to all values around it, and all that meet at a value are
-    linked to the smallest there. Work is linear in the fingerprints, however
-    many share a bucket, and no pairs are listed.
+    ``prints`` has one column of distinct fingerprints; ``max_bits`` is even. Each covering
+    mask makes a table of buckets, and fingerprints are compared within the buckets that hold
+    several. There they can only differ in the bits that the mask leaves out, and two are within
+    ``max_bits`` exactly if some value lies within half that distance of both. So each is sent to
+    the values around it in its bucket, and all that meet at a value are linked to the smallest
+    there. Work is linear in the fingerprints, however many share a bucket, and no pairs are listed.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     value = F.col("fingerprint")
-    buckets = prints.select(
-        value, F.posexplode(_variants(value, covering_masks(max_bits), lambda x, mask: x.bitwiseAND(mask))).alias("mask", "bucket")
-    )
+    masks = covering_masks(max_bits)
+    buckets = prints.select(value, F.posexplode(_variants(value, masks, lambda x, mask: x.bitwiseAND(mask))).alias("mask", "bucket"))
     shared = buckets.groupBy("mask", "bucket").agg(F.min(value).alias("a"), F.max(value).alias("b")).where("a <> b").select("mask", "bucket")
-    candidates = buckets.join(shared, ["mask", "bucket"], "left_semi").select(value).distinct().checkpoint()
-    flips = [sum(1 << i for i in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(BITS), n)]
-    around = candidates.select(value, F.explode(_variants(value, flips, lambda x, mask: x.bitwiseXOR(mask))).alias("centre"))
-    met = around.groupBy("centre").agg(F.min(value).alias("least"), F.max(value).alias("most")).where("least <> most")
-    return around.join(met, "centre").where(value != F.col("least")).select(value, "least").distinct()
+    candidates = buckets.join(shared, ["mask", "bucket"], "left_semi").select("mask", value).checkpoint()
+    sizes = range(max_bits // 2 + 1)
+    flips = [[sum(bits) for n in sizes for bits in combinations([1 << i for i in range(BITS) if not mask >> i & 1], n)] for mask in masks]
+    around = reduce(
+        DataFrame.union,
+        (
+            candidates.where(F.col("mask") == n).select("mask", value, F.explode(_variants(value, around_it, lambda x, flip: x.bitwiseXOR(flip))).alias("centre"))
+            for n, around_it in enumerate(flips)
+        ),
+    )
+    met = around.groupBy("mask", "centre").agg(F.min(value).alias("least"), F.max(value).alias("most")).where("least <> most")
+    return around.join(met, ["mask", "centre"]).where(value != F.col("least")).select(value, "least").distinct()
 
 
 def near_duplicate_groups(

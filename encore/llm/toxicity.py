@@ -113,7 +113,8 @@ def toxicity_scores(
     the other folds, so trees see them as they see new texts. The trees learn from all but
     one fold, and isotonic regression on that one turns their scores into probabilities.
     Null and empty texts are scored like any text without findings. Without both
-    kinds of label every score is 0.
+    kinds of label every score is 0. If so few texts are labelled that a fold is empty, the trees
+    learn from all of them and aren't calibrated.
     """
     session = docs.sparkSession
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("label"))
@@ -131,9 +132,14 @@ def toxicity_scores(
     training = folds[0]
     for fold in folds[1:-1]:
         training = training.union(fold)
+    few = sample.select("fold").distinct().count() < FOLDS
+    if few:
+        training = training.union(folds[-1])
     training = training.withColumn("label", F.col("label").cast("double")).coalesce(4)
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(training)
     raw = lambda rows: trees.transform(rows).withColumn("raw", vector_to_array("probability")[1])
+    if few:
+        return raw(featured(docs, lexicon, id_col, text_col)).select("doc_id", F.col("raw").alias("score"))
     known = raw(folds[-1]).select(F.col("label").cast("double"), "raw")
     calibrated = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(known)
     scored = calibrated.transform(raw(featured(docs, lexicon, id_col, text_col)).select("doc_id", "raw"))
