@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import repeat
+from dataclasses import dataclass
 from math import log
 
 import numpy as np
@@ -16,9 +16,10 @@ from encore.llm.texts import per_text, plain_words
 K1, B = 1.2, 0.75
 SHINGLE = 5
 BLOCK = 3
-#: Words that more than this share of items have are common.
-COMMON = 0.06
-ITEMS_PER_INDEX = 256
+#: Share of the threshold that an item's most widespread words may make up; they aren't looked up.
+WIDESPREAD = 0.6
+#: Bytes of a text that are searched together.
+STRETCH = 1 << 20
 LEAK = "array<struct<item:int,score:double,question:double,answer:double>>"
 
 
@@ -32,69 +33,100 @@ def shared(part: list[bytes], passage: list[bytes]) -> float:
     return len(wanted & cut(passage)) / len(wanted)
 
 
+@dataclass
+class Collection:
+    """What an index needs to know of all items: how many there are, their mean and greatest length, and how many have each word."""
+
+    items: int
+    mean: float
+    longest: int
+    holders: dict[bytes, int]
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Collection:
+        split = [plain_words(text.encode()) for text in texts]
+        sizes = [len(words) for words in split]
+        return cls(len(split), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), Counter(word for words in split for word in set(words)))
+
+    def rarity(self, word: bytes) -> float:
+        return log(1 + (self.items - self.holders[word] + 0.5) / (self.holders[word] + 0.5))
+
+
 class ItemIndex:
-    """BM25 inverted index of a few hundred benchmark items, searched with block-max WAND.
+    """BM25 inverted index of benchmark items, searched with block-max WAND.
 
     An item's scores are divided by its score against itself, so they run up to about 1 and
-    one threshold serves short and long items. Items lie in blocks of BLOCK, and
-    each word knows its highest score in every block. ``one_text`` marks items whose
-    question and answer are pieces of one text.
+    one threshold serves short and long items. Items lie in blocks of BLOCK. Postings
+    lead from a word to its highest score in each block, but an item's most widespread words have
+    none, as long as they make up a small part of ``threshold``: they are taken to be in every passage.
+    So a text costs little more than looking up its words, however many items it has nothing of.
+    ``one_text`` marks items whose question and answer are pieces of one text.
     """
 
-    def __init__(self, questions: list[str], answers: list[str], one_text: list[bool] | None = None):
+    def __init__(
+        self, questions: list[str], answers: list[str], one_text: list[bool] | None = None, threshold: float = 0.7, known: Collection | None = None
+    ):
+        known = known or Collection.of([f"{q} {a}" for q, a in zip(questions, answers)])
+        self.threshold = threshold
         self.one_text = one_text or [False] * len(questions)
         self.questions = [plain_words(q.encode()) for q in questions]
         self.answers = [plain_words(a.encode()) for a in answers]
-        counts = [Counter(q + a) for q, a in zip(self.questions, self.answers)]
-        sizes = [sum(c.values()) for c in counts]
-        mean = sum(sizes) / max(1, len(sizes)) or 1
-        holders = Counter(word for c in counts for word in c)
-        rarity = {w: log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in holders.items()}
-        self.postings: dict[bytes, list[tuple[int, float]]] = {}
-        for item, (count, size) in enumerate(zip(counts, sizes)):
-            score = {w: rarity[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in count.items()}
-            whole = sum(score.values())
-            for word, value in score.items():
-                self.postings.setdefault(word, []).append((item, value / whole))
-        self.longest = max([SHINGLE, *sizes])
-        self.blocks = len(counts) // BLOCK + 1
-        self.highest = {word: np.zeros(self.blocks, np.float32) for word in self.postings}
-        for word, postings in self.postings.items():
-            for item, value in postings:
-                self.highest[word][item // BLOCK] = max(self.highest[word][item // BLOCK], value)
-        common = {w for w, n in holders.items() if n > COMMON * len(counts)}
-        self.of_common = sum((self.highest[w] for w in common), np.zeros(self.blocks, np.float32))
-        self.of_word = {w: row.tobytes() for w, row in self.highest.items() if w not in common}
-        self.of_others = np.zeros(self.blocks, np.float32).tobytes()
-
-    def live_blocks(self, words: list[bytes], threshold: float) -> list[tuple[int, int]]:
+        self.scores: list[dict[bytes, float]] = []
+        self.widespread = np.zeros(len(questions) // BLOCK + 1)
+        highest: dict[bytes, dict[int, float]] = {}
+        for item, parts in enumerate(zip(self.questions, self.answers)):
+            count = Counter(sum(parts, []))
+            size = count.total()
+            score = {w: known.rarity(w) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / (known.mean or 1))) for w, n in count.items()}
+            whole = sum(score.values()) or 1.0
+            self.scores.append({w: value / whole for w, value in score.items()})
+            block, left_out = item // BLOCK, 0.0
+            for word in sorted(count, key=known.holders.get, reverse=True):
+                value = self.scores[-1][word]
+                if left_out + value <= WIDESPREAD * threshold:
+                    left_out += value
+                else:
+                    blocks = highest.setdefault(word, {})
+                    blocks[block] = max(blocks.get(block, 0.0), value)
+            self.widespread[block] = max(self.widespread[block], left_out)
+        self.postings = {w: (np.fromiter(found, np.int64), np.fromiter(found.values(), float)) for w, found in highest.items()}
+        self.longest = max(SHINGLE, known.longest)
+
+    def live_blocks(self, words: list[bytes]) -> list[tuple[int, int]]:
         """Passages and item blocks that could reach the threshold, as (passage, block).
 
         Passage n has the words from n * longest on, twice the longest item's length, so each
         place where an item can stand is whole in one. The bound adds up the highest scores
-        of a passage's words; words that many items share are taken to be in every passage.
+        of a passage's words and those of the block's widespread words.
         """
-        if not words:
+        hits = [(place, found) for place, found in enumerate(map(self.postings.get, words)) if found]
+        if not hits:
             return []
-        rows = np.frombuffer(b"".join(map(self.of_word.get, words, repeat(self.of_others))), np.float32).reshape(-1, self.blocks)
-        bounds = np.add.reduceat(rows, np.arange(0, len(words), self.longest), axis=0)
-        bounds[:-1] += bounds[1:].copy()
-        return np.argwhere(bounds + self.of_common >= threshold - 1e-4).tolist()
+        blocks, values = (np.concatenate(part) for part in zip(*(found for _, found in hits)))
+        passage = np.repeat([place // self.longest for place, _ in hits], [len(found[0]) for _, found in hits])
+        count = len(self.widespread)
+        keys = np.concatenate([passage * count + blocks, (passage[passage > 0] - 1) * count + blocks[passage > 0]])
+        pairs, at = np.unique(keys, return_inverse=True)
+        bounds = np.bincount(at, np.concatenate([values, values[passage > 0]])) + self.widespread[pairs % count]
+        return [divmod(pair, count) for pair in pairs[bounds >= self.threshold - 1e-9].tolist()]
 
-    def search(self, words: set[bytes], block: int, threshold: float) -> list[tuple[int, float]]:
-        """All items of a block that score at least ``threshold`` against a passage's words.
+    def search(self, words: set[bytes], block: int) -> list[tuple[int, float]]:
+        """All items of a block that reach the threshold against a passage's words.
 
         A cursor per word stands at its next item. In order of these, the pivot is the first
         item at which the words so far could reach the threshold together; no earlier
         item can, so cursors skip to it, and it alone is scored.
         """
-        lists = [([p for p in self.postings[w] if p[0] // BLOCK == block], float(self.highest[w][block])) for w in words if w in self.postings]
-        cursors = [[0, postings, highest] for postings, highest in lists if postings]
+        lists: dict[bytes, list[tuple[int, float]]] = {}
+        for item in range(block * BLOCK, min((block + 1) * BLOCK, len(self.scores))):
+            for word in self.scores[item].keys() & words:
+                lists.setdefault(word, []).append((item, self.scores[item][word]))
+        cursors = [[0, postings, max(value for _, value in postings)] for _, postings in sorted(lists.items())]
         found = []
         while cursors:
             cursors.sort(key=lambda c: c[1][c[0]][0])
             bounds = np.cumsum([highest for *_, highest in cursors])
-            at = int(np.searchsorted(bounds, threshold - 1e-4))
+            at = int(np.searchsorted(bounds, self.threshold - 1e-9))
             if at == len(cursors):
                 break
             pivot, score = cursors[at][1][cursors[at][0]][0], 0.0
@@ -104,22 +136,29 @@ class ItemIndex:
                     score += postings[place][1] if postings[place][0] == pivot else 0.0
                     place += 1
                 cursor[0] = place
-            if score >= threshold:
+            if score >= self.threshold:
                 found.append((pivot, score))
             cursors = [c for c in cursors if c[0] < len(c[1])]
         return found
 
-    def leaks(self, text: bytes, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
-        """Items that leaked into a text, each with its best score and its question's and answer's overlap."""
-        words = plain_words(text)
+    def leaks(self, text: bytes, overlap: float) -> list[tuple[int, float, float, float]]:
+        """Items that leaked into a text, each with its best score and its question's and answer's overlap.
+
+        A long text is searched stretch by stretch; each begins with the last words of the one before.
+        """
         best: dict[int, tuple[int, float, float, float]] = {}
-        for n, block in self.live_blocks(words, threshold):
-            passage = words[n * self.longest : (n + 2) * self.longest]
-            for item, score in self.search(set(passage), block, threshold):
-                parts = self.questions[item], self.answers[item]
-                question, answer = (shared(part, passage) for part in parts)
-                if min(question, answer) >= overlap or self.one_text[item] and shared(sum(parts, []), passage) >= overlap:
-                    best[item] = max(best.get(item, (item, 0.0, 0.0, 0.0)), (item, score, question, answer))
+        start, words = 0, []
+        while start < len(text):
+            end = text.find(b" ", start + STRETCH) + 1 or len(text)
+            words = words[-2 * self.longest :] + plain_words(text[start:end])
+            start = end
+            for n, block in self.live_blocks(words):
+                passage = words[n * self.longest : (n + 2) * self.longest]
+                for item, score in self.search(set(passage), block):
+                    parts = self.questions[item], self.answers[item]
+                    question, answer = (shared(part, passage) for part in parts)
+                    if min(question, answer) >= overlap or self.one_text[item] and shared(sum(parts, []), passage) >= overlap:
+                        best[item] = max(best.get(item, (item, 0.0, 0.0, 0.0)), (item, score, question, answer))
         return sorted(best.values())
 
 
@@ -140,15 +179,18 @@ def benchmark_leaks(
     and a leak if it also holds ``overlap`` of the five-word shingles of both the question and
     the answer (a shorter one as a whole), or of the one text that they come from, so that a
     changed word near its end doesn't hide a copy. Items without words never leak, and null or
-    empty texts have no leaks. Items are indexed in blocks of about ``block_bytes`` of
-    text, so what is sent to the tasks is bounded; each block is one more pass over the
-    documents.
+    empty texts have no leaks. Items are indexed in parts of about ``block_bytes`` of
+    text, so what is sent to the tasks is bounded; each part is one more pass over the
+    documents. Words are weighted by their rarity among all items, whatever part these are in.
     """
     one_text = F.coalesce("one_text", F.lit(False)) if "one_text" in items.columns else F.lit(False)
     items = items.select("item_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")), one_text.alias("one_text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("question") + F.octet_length("answer")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
-    found = [_leaks_of_block(docs, rows, threshold, overlap, id_col, text_col) for rows in _blocks(items, blocks)]
+    words = _distinct_words(items).checkpoint()
+    holders = words.groupBy("word").agg(F.count("*").alias("items"))
+    sizes = words.where("word = ''").agg(F.count("*"), F.coalesce(F.avg("size"), F.lit(0.0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    found = [_leaks_of_block(docs, rows, _known(rows, holders, *sizes), threshold, overlap, id_col, text_col) for rows in _blocks(items, blocks)]
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
@@ -160,18 +202,32 @@ def _blocks(items: DataFrame, blocks: int):
         yield items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block)
 
 
-def _leaks_of_block(docs: DataFrame, items: DataFrame, threshold: float, overlap: float, id_col: str, text_col: str) -> DataFrame:
+def _distinct_words(items: DataFrame) -> DataFrame:
+    """``(word, size)``: each item's different words with its length, and an empty one for the item itself."""
+
+    def prepare():
+        split = lambda texts: [plain_words(text) for text in texts]
+        return lambda texts: [[["", *sorted({w.decode() for w in words})] if words else [] for words in split(texts)], [len(words) for words in split(texts)]]
+
+    texts = items.select("item_id", F.concat_ws(" ", "question", "answer").alias("text"))
+    return per_text(texts, "words array<string>, size int", prepare, id_col="item_id").select(F.explode("words").alias("word"), "size")
+
+
+def _known(items: DataFrame, holders: DataFrame, count: int, mean: float, longest: int) -> Collection:
+    """What is known of all items, for the words of these ones."""
+    own = holders.join(_distinct_words(items).select("word"), "word", "left_semi").collect()
+    return Collection(count, mean, longest, {row["word"].encode(): row["items"] for row in own})
+
+
+def _leaks_of_block(
+    docs: DataFrame, items: DataFrame, known: Collection, threshold: float, overlap: float, id_col: str, text_col: str
+) -> DataFrame:
     table: pd.DataFrame = items.toPandas()
     table = table.loc[np.array([bool(plain_words(f"{q} {a}".encode())) for q, a in zip(table["question"], table["answer"])], bool)]
-    starts = range(0, len(table), ITEMS_PER_INDEX)
-    parts = [table.iloc[n : n + ITEMS_PER_INDEX] for n in starts]
-    indexes = docs.sparkSession.sparkContext.broadcast([ItemIndex(*(p[c].tolist() for c in ("question", "answer", "one_text"))) for p in parts])
+    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(*(table[c].tolist() for c in ("question", "answer", "one_text")), threshold, known))
 
     def prepare():
-        def find(text: bytes) -> list[dict]:
-            found = ((first + item, *rest) for first, index in zip(starts, indexes.value) for item, *rest in index.leaks(text, threshold, overlap))
-            return [dict(zip(("item", "score", "question", "answer"), leak)) for leak in found]
-
+        find = lambda text: [dict(zip(("item", "score", "question", "answer"), leak)) for leak in index.value.leaks(text, overlap)]
         return lambda texts: [list(map(find, texts))]
 
     item_type = items.schema["item_id"].dataType
