@@ -7,6 +7,7 @@ read again as the next one's ``docs``. All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,34 +22,67 @@ from encore.llm.simhash import near_duplicate_groups
 from encore.sources.store import work_root
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that have no language because their text is null or has no letter.
+def _free(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores as make it a new one."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
-    Texts with letters stay even if no language could be learned.
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of id and text: a decision on one text never hits another one with its id.
+
+    Rows that share both, null ids and texts included, are one document.
+    """
+    key = _free(docs, "document")
+    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text"))), key
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The keyed documents whose key isn't in the one column of ``dropped``."""
+    other = _free(docs, "dropped")
+    return docs.join(dropped.toDF(other), F.col(key).eqNullSafe(F.col(other)), "left_anti").drop(key)
+
+
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Sequence[str] | None = None, min_score: float = 0.5
+) -> DataFrame:
+    """Keep documents in one of ``languages`` (by default any that ``docs`` names) with a score of at least ``min_score``.
+
+    Texts in no language, without a letter, or null go. If no document names its language,
+    nothing can be learned, and all texts with a letter stay.
     """
-    unknown = identify_languages(docs, docs).where("lang_pred = 'und'").select(F.col("doc_id").alias("unknown_id"))
-    lettered = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
-    return docs.join(unknown, (docs["doc_id"] == F.col("unknown_id")) & ~lettered, "left_anti")
+    keyed, key = _keyed(docs)
+    found = identify_languages(keyed, docs, id_col=key)
+    wanted = F.col("lang_pred").isin(*languages) if languages is not None else F.lit(True)
+    rejected = found.where((F.col("lang_pred") == "und") | ~wanted | (F.col("score") < min_score)).select("doc_id")
+    if docs.where("lang is not null").isEmpty():
+        return docs.where(F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)))
+    return _without(keyed, key, rejected)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicate_groups(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates; a null id is the smallest."""
+    keyed, key = _keyed(docs)
+    groups = near_duplicate_groups(keyed, shingle_words=3, max_bits=2, id_col=key)
+    return _without(keyed, key, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, question_and_answer(table(spark, data_dir, "benchmark"))).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed, key = _keyed(docs)
+    leaks = benchmark_leaks(keyed, question_and_answer(table(spark, data_dir, "benchmark")), id_col=key)
+    return _without(keyed, key, leaks.select("doc_id"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in texts by a mark; every document stays."""
-    found = find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_id"), "spans").dropDuplicates(["found_id"])
-    joined = docs.join(found, docs["doc_id"] == F.col("found_id"), "left")
-    text = F.when(F.col("spans").isNotNull(), redacted(docs["text"], F.col("spans"))).otherwise(docs["text"]).alias("text")
-    return joined.select(*(text if name == "text" else docs[name] for name in docs.columns))
+    keyed, key = _keyed(docs)
+    other, spans = _free(keyed, "secret_of"), _free(keyed, "secret_spans")
+    found = find_secrets(keyed, id_col=key).where(F.size("spans") > 0).select("doc_id", "spans").toDF(other, spans).dropDuplicates([other])
+    joined = keyed.join(found, F.col(key).eqNullSafe(F.col(other)), "left")
+    text = F.when(F.col(spans).isNotNull(), redacted(F.col("text"), F.col(spans))).otherwise(F.col("text"))
+    return joined.withColumn("text", text).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
