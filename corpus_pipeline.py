@@ -45,7 +45,7 @@ def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(
-    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Sequence[str] | None = None, min_score: float = 0.5
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Sequence[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
     """Keep documents in one of ``languages`` (by default any that ``docs`` names) with a score of at least ``min_score``.
 
