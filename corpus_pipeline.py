@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import benchmark_leaks, question_and_answer
@@ -21,6 +21,9 @@ from encore.llm.secrets import find_secrets, redacted
 from encore.llm.simhash import near_duplicate_groups
 from encore.sources.store import work_root
 
+#: Bytes of decisions that are sent to every task.
+SMALL = 10 << 20
+
 
 def _free(docs: DataFrame, name: str) -> str:
     """The name, with as many underscores as make it a new one."""
@@ -38,10 +41,20 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text"))), key
 
 
+def _sent_if_small(rows: DataFrame, size: Column) -> DataFrame:
+    """The rows, stored, and marked to be sent to every task if their ``size`` in bytes adds up to SMALL at most.
+
+    Documents are then joined where they are; only beyond that are their texts shuffled.
+    """
+    rows = rows.checkpoint()
+    total = rows.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    return F.broadcast(rows) if total <= SMALL else rows
+
+
 def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """The keyed documents whose key isn't in the one column of ``dropped``."""
     other = _free(docs, "dropped")
-    return docs.join(dropped.toDF(other), F.col(key).eqNullSafe(F.col(other)), "left_anti").drop(key)
+    return docs.join(_sent_if_small(dropped.toDF(other), F.lit(50)), F.col(key).eqNullSafe(F.col(other)), "left_anti").drop(key)
 
 
 def keep_identified_languages(
@@ -80,6 +93,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     keyed, key = _keyed(docs)
     other, spans = _free(keyed, "secret_of"), _free(keyed, "secret_spans")
     found = find_secrets(keyed, id_col=key).where(F.size("spans") > 0).select("doc_id", "spans").toDF(other, spans).dropDuplicates([other])
+    found = _sent_if_small(found, 50 + 40 * F.size(spans))
     joined = keyed.join(found, F.col(key).eqNullSafe(F.col(other)), "left")
     text = F.when(F.col(spans).isNotNull(), redacted(F.col("text"), F.col(spans))).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(*docs.columns)
