@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 from encore.llm.texts import ROWS_AT_ONCE, WordTable
 
 ID_BYTES = 4
+#: Words whose ids a Python process remembers, in about 50 MB; more of them save little time.
+KNOWN_WORDS = 250_000
 
 
 class WordEncoder:
@@ -32,7 +34,7 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer, self.table = Tokenizer.from_str(vocabulary), WordTable(self._ids_of_words)
+        self.tokenizer, self.table = Tokenizer.from_str(vocabulary), WordTable(self._ids_of_words, KNOWN_WORDS)
         (self.separator,) = self._ids(self.SEPARATOR).tolist()
         self.closing = {sign: self._ids(sign.decode()).tobytes() for sign in (b",", b".")}
 
