@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 from encore.llm.texts import ROWS_AT_ONCE, WordTable
 
 ID_BYTES = 4
-#: Words whose ids a Python process remembers, in about 50 MB; more of them save little time.
-KNOWN_WORDS = 250_000
+#: Words whose ids a task remembers, in about 120 MB.
+KNOWN_WORDS = 500_000
 
 
 class WordEncoder:
@@ -61,10 +61,14 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         return self.table.join([t.split() for t in texts])
 
+    def forget(self) -> None:
+        """Free the memory of words, which an idle Python process would keep from the tasks of others."""
+        self.table.known.clear()
+
 
 @cache
 def word_encoder(vocabulary: str) -> WordEncoder:
-    """One per vocabulary and Python process, so its memory of frequent words outlives a task."""
+    """One per vocabulary and Python process, so the vocabulary is read once."""
     return WordEncoder(vocabulary)
 
 
@@ -174,18 +178,21 @@ def pack_documents(
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, fields)], schema=fields)
             next_id += int(window.max()) + 1
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(first, ROWS_AT_ONCE)
-                encoded = encoder.encode([t or b"" for t in part.column(1).to_pylist()])
-                for doc, ids in zip(part.column(0).to_pylist(), encoded):
-                    ids += end
-                    pieces.extend((doc, k // ID_BYTES, ids[k : k + width], len(ids) // ID_BYTES) for k in range(0, len(ids), width))
-                    waiting += len(ids) // ID_BYTES
-                if waiting >= group_tokens:
-                    yield from packed()
-                    pieces, waiting = [], 0
-        if pieces:
-            yield from packed()
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    part = batch.slice(first, ROWS_AT_ONCE)
+                    encoded = encoder.encode([t or b"" for t in part.column(1).to_pylist()])
+                    for doc, ids in zip(part.column(0).to_pylist(), encoded):
+                        ids += end
+                        pieces.extend((doc, k // ID_BYTES, ids[k : k + width], len(ids) // ID_BYTES) for k in range(0, len(ids), width))
+                        waiting += len(ids) // ID_BYTES
+                    if waiting >= group_tokens:
+                        yield from packed()
+                        pieces, waiting = [], 0
+            if pieces:
+                yield from packed()
+        finally:
+            encoder.forget()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
