@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import activity, approx, lookup
 from encore.operators import aliases as alias_ops
+from encore.operators import misspelt
 from encore.operators import names as name_ops
 from encore.operators.split import split_plays as split
 from encore.plans import inputs
@@ -169,3 +170,11 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_ops.suggest_aliases(
         inputs.artist_names(spark, data_dir), inputs.plays(spark, data_dir), inputs.alias_map(spark, data_dir)
     )
+
+
+def suggest_misspelt_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose names are one typing error away from a more played
+    artist's, for review as new aliases."""
+    return misspelt.suggest_misspelt_artists(
+        inputs.artist_names(spark, data_dir), inputs.plays(spark, data_dir), inputs.alias_map(spark, data_dir)
+    )

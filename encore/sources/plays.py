@@ -34,6 +34,15 @@ def play_line_is_valid(line: Column) -> Column:
     return F.coalesce(line.rlike(PLAY_LINE) & _in_range(_values(line)), F.lit(False))
 
 
+def _complaint() -> Column:
+    return F.concat(F.lit("malformed play line "), describe_line())
+
+
+def valid_play_lines(lines: DataFrame) -> DataFrame:
+    """The lines as they are; reading them fails on the first malformed one."""
+    return lines.filter(fail_unless(play_line_is_valid(F.col("line")), _complaint()))
+
+
 def parse_play_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     """Strictly parse play lines into ``(user_id, artist_id, play_count)``.
 
@@ -44,7 +53,7 @@ def parse_play_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame
     The shape check is a filter, so it holds even when no column is read;
     the 32-bit range check sits in the one projected struct the output
     columns come from, so each line is split and cast once."""
-    message = F.concat(F.lit("malformed play line "), describe_line())
+    message = _complaint()
     shaped = lines.filter(fail_unless(F.col("line").rlike(PLAY_LINE), message))
     values = _values(F.col("line"))
     typed = F.when(_in_range(values), values).otherwise(F.raise_error(message))
