@@ -16,6 +16,8 @@ from encore.llm.texts import WordTable, per_text, plain_words
 
 FEATURES = 1 << 18
 CHAIN = 64
+#: Words whose scores a task remembers, in about 60 MB.
+KNOWN_WORDS = 250_000
 #: Three-byte pieces of a word that become features.
 PIECES = 60
 FEW_CHARACTERS = re.compile(rb"(?:[^\x80-\xbf][\x80-\xbf]*){1,4}")
@@ -129,7 +131,7 @@ def fit(chains: list[tuple[list[bytes], str]], rounds: int = 3, batch: int = 64,
 class Labeller:
     def __init__(self, model: LanguageModel):
         self.model, self.count = model, len(model.languages)
-        self.table = WordTable(lambda words: [row.tobytes() for row in emissions(words, model.weights, model.lexicon)[0]])
+        self.table = WordTable(lambda words: [row.tobytes() for row in emissions(words, model.weights, model.lexicon)[0]], KNOWN_WORDS)
 
     def probabilities(self, split: list[list[bytes]]) -> list[np.ndarray]:
         """Per text, the probability of each language at each word; chains of up to CHAIN words."""

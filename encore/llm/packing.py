@@ -138,7 +138,7 @@ def pack_documents(
     vocabulary_path: str,
     end_id: int,
     capacity: int = 4096,
-    group_tokens: int = 1 << 24,
+    group_tokens: int = 1 << 22,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
