@@ -1,8 +1,9 @@
 """Names one typing error apart, on small rows and against plain comparison of all pairs."""
 
+import os
 import random
 
-from encore.operators.misspelt import suggest_misspelt_artists
+from encore.operators.misspelt import near_names, suggest_misspelt_artists, with_equal_half
 
 
 def suggest(spark, names, plays, aliases=(), **kwargs):
@@ -52,3 +53,15 @@ def test_equals_comparison_of_all_pairs(spark):
 
 def test_no_names(spark):
     assert suggest(spark, [], []) == {}
+
+
+def test_long_names_are_not_copied_for_each_character(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: sum(os.path.getsize(f) for f in files.getAllFiles().mkString("\n").split("\n") if f.endswith(".data") and os.path.exists(f))
+    # Names made up for this test; two of them are near each other.
+    long = "".join(random.Random(3).choices("abcdefgh", k=3000))
+    best = spark.createDataFrame([(long, 1, 5), (long[:1500] + "x" + long[1500:], 2, 9), (long[::-1], 3, 1)], "key STRING, artist_id INT, plays BIGINT")
+    before = shuffled()
+    assert [tuple(row)[1:] for row in near_names(best).orderBy("good_id").collect()] == [(1, 5), (2, 9)]
+    assert shuffled() - before < 600_000  # 6,000 cuts, of 3,000 characters each
+    assert [row["artist_id"] for row in with_equal_half(best).orderBy("artist_id").collect()] == [1, 2]
