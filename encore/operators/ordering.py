@@ -63,7 +63,8 @@ def chunked_position(df: DataFrame, group: str | list[str], order: str, out: str
     Rows are cut into chunks of ``chunk`` consecutive order values: a row's
     position is its row number inside its chunk (a window over at most
     ``chunk`` rows) plus the row count of the group's earlier chunks (a
-    window over one row per chunk)."""
+    window over one row per chunk).  Both are partitioned alike for their
+    windows, so they are merged in place, however small the counts look."""
     keys = [group] if isinstance(group, str) else list(group)
     width = F.lit(int(chunk)).cast("bigint")
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / width))
@@ -72,7 +73,7 @@ def chunked_position(df: DataFrame, group: str | list[str], order: str, out: str
     offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = chunked.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
     return (
-        numbered.join(offsets, [*keys, "_chunk"], "inner")
+        numbered.join(offsets.hint("merge"), [*keys, "_chunk"], "inner")
         .withColumn(out, F.col("_offset") + F.col("_r"))
         .drop("_chunk", "_r", "_offset")
     )

@@ -96,6 +96,9 @@ def sample_negatives(
     sample 0 equals the single sample of the same seed.  Evaluations that
     each need fresh negatives share one distributed draw instead of k.
 
+    Joins with the tables kept here are sort-merge joins: Spark takes such a table by its
+    compressed size, would broadcast one of many million rows, and the driver would have to hold it.
+
     The indexed catalogue, the users' held-out sets and the accepted draws
     are persisted for the rounds (all deterministic, so lost blocks are
     recomputed identically); the draws are checkpointed whenever a top-up
@@ -120,8 +123,8 @@ def sample_negatives(
         return uniform_index(F.lit(int(seed)) + F.col("sample"), "negative", big_n, user, j)
 
     def accepted_draws(ranges: DataFrame) -> DataFrame:
-        draws = draw_from_catalog(attempt_rows(ranges, width, keys), indexed, pick, keys)
-        return draws.join(held_out, ["user_id", "artist_id"], "left_anti")
+        draws = draw_from_catalog(attempt_rows(ranges, width, keys), indexed.hint("merge"), pick, keys)
+        return draws.join(held_out.hint("merge"), ["user_id", "artist_id"], "left_anti")
 
     first_budget = F.least(
         big_n,
@@ -134,7 +137,7 @@ def sample_negatives(
     while True:
         got = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
         short = (
-            ranges.join(got, list(keys), "left")
+            ranges.join(got.hint("merge"), list(keys), "left")
             .filter((F.coalesce(F.col("_got"), F.lit(0)) < F.col("n")) & (F.col("hi") < big_n))
             .select(*keys, "n", F.col("hi").alias("lo"), F.least(big_n, F.col("hi") * 4).alias("hi"))
             .persist(keep)
@@ -143,10 +146,10 @@ def sample_negatives(
         if short.isEmpty():
             break
         accepted = accepted.unionByName(accepted_draws(short)).checkpoint()
-        ranges = ranges.join(short.select(*keys, F.col("hi").alias("_hi")), list(keys), "left").select(
+        ranges = ranges.join(short.select(*keys, F.col("hi").alias("_hi")).hint("merge"), list(keys), "left").select(
             *keys, "n", "lo", F.coalesce(F.col("_hi"), F.col("hi")).alias("hi")
         ).checkpoint()
-    result = first_accepted(accepted, quota, width, keys).checkpoint()
+    result = first_accepted(accepted, quota.hint("merge"), width, keys).checkpoint()
     for frame in persisted:
         frame.unpersist()
     if samples is None:

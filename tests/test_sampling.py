@@ -1,8 +1,11 @@
 """Negative sampling follows the sequential rule exactly."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import uniform_index
+from encore.operators import sampling
 from encore.operators.ordering import dense_index
 from encore.operators.sampling import sample_negatives
 
@@ -82,3 +85,21 @@ def test_draws_are_uniform_over_the_catalogue(spark):
     chi2 = sum((c - expected) ** 2 / expected for c in counts)
     assert len(negs) == 400
     assert chi2 < 27.9  # 99.9th percentile of chi-square with 9 degrees of freedom
+
+
+def test_kept_tables_are_not_sent_through_the_driver(spark, monkeypatch):
+    joins = []
+
+    def watched(step):
+        def run(*args):
+            rows = step(*args)
+            joins.append(re.search(r"\w+Join", rows._jdf.queryExecution().executedPlan().toString())[0])
+            return rows
+
+        return run
+
+    for name in ("draw_from_catalog", "first_accepted"):
+        monkeypatch.setattr(sampling, name, watched(getattr(sampling, name)))
+    held = spark.range(200).selectExpr("cast(id % 20 as int) as user_id", "cast(id as int) as artist_id")
+    assert sample_negatives(held, held.select("artist_id")).count() == 200
+    assert set(joins) == {"SortMergeJoin"}
