@@ -3,10 +3,13 @@ NULL and NaN."""
 
 import math
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from encore.operators import evaluation
 from encore.operators.evaluation import mean_auc, pair_scores, user_auc
 from encore.operators.ordering import sum_strictly_before
 
@@ -99,3 +102,14 @@ def test_precision_recall_at_k_by_hand(spark):
     base = popularity_hits_at_k(top, held, 2).first()
     assert math.isclose(base["precision"], (0.5 + 0.0 + 0.5) / 3)
     assert math.isclose(base["recall"], (0.5 + 0.0 + 1.0) / 3)
+
+
+def test_pairs_of_one_busy_user_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "SCORES_PER_TILE", 10, raising=False)
+    pos = [(1, float(i % 7)) for i in range(95)] + [(2, 1.0), (3, None)]
+    neg = [(1, float(i)) for i in range(42)] + [(1, None), (2, NAN), (4, 1.0)]
+    pairs = pair_scores(spark.createDataFrame(pos, SCHEMA), spark.createDataFrame(neg, SCHEMA))
+    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows if r["user_id"] == 1}) > 10
+    found = Counter(str(tuple(r)[:3]) for r in rows)
+    assert found == Counter(str((u, p, n)) for u, p in pos for v, n in neg if u == v)
