@@ -19,7 +19,7 @@ from encore.functions.vectors import dot
 
 #: Neighbouring artist blocks that one task takes together.
 BLOCKS_AT_ONCE = 64
-USERS_AT_ONCE = 4096
+USERS_AT_ONCE = 1024
 USERS_PER_TASK = 1 << 16
 #: Scores are sums of rounded products; the bound allows for that.
 ROUNDING = 1 + 1e-9
@@ -46,6 +46,13 @@ def best_of_block(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarr
     return np.stack([f[0] for f in found], axis=1), np.stack([f[1] for f in found], axis=1)
 
 
+def best_of_both(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's k best artists of two lists ``(ids, scores)``, so that a task keeps k of them, however many blocks it sees."""
+    ids, scores = (np.concatenate(both, axis=1) for both in zip(one, other))
+    order = np.lexsort((ids, -scores, ~np.isnan(scores)), axis=1)[:, :k]
+    return np.take_along_axis(ids, order, axis=1), np.take_along_axis(scores, order, axis=1)
+
+
 def _scores(vectors: np.ndarray, played: list, ids: np.ndarray, artists: np.ndarray) -> np.ndarray:
     scores = vectors @ artists.T
     for row, own in enumerate(played):
@@ -110,23 +117,23 @@ def _other_blocks(users: DataFrame, blocks: DataFrame, k: int, played: DataFrame
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
 
     def score(people: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"user_id": [], "artist_id": [], "score": []})]
+        found = []
+        stacked = [(b.length, np.asarray(b.ids, np.int32), np.stack(b.vectors).astype(np.float64)) for b in offered.sort_values("block").itertuples()]
         for start in range(0, len(people), USERS_AT_ONCE):
             part = people.iloc[start : start + USERS_AT_ONCE]
-            vectors, user_ids, own = np.stack(part["features"]), part["id"].to_numpy(), part["played"].tolist()
+            vectors, own = np.stack(part["features"]), part["played"].tolist()
             least, lengths = part["least"].to_numpy().copy(), np.linalg.norm(vectors, axis=1) * ROUNDING
-            for block in offered.sort_values("block").itertuples():
-                open_ = np.flatnonzero(~(lengths * block.length < least))
+            top_ids, top = np.zeros((len(part), k), np.int32), np.full((len(part), k), -np.inf)
+            for length, ids, artists in stacked:
+                open_ = np.flatnonzero(~(lengths * length < least))
                 if not len(open_):
                     continue
-                ids = np.asarray(block.ids, np.int32)
-                best, scores = best_of_block(ids, _scores(vectors[open_], [own[i] for i in open_], ids, np.stack(block.vectors).astype(np.float64)), k)
-                kept = ~(scores < least[open_, None]) & (scores != -np.inf)
-                row, _ = np.nonzero(kept)
-                found.append(pd.DataFrame({"user_id": user_ids[open_[row]], "artist_id": best[kept], "score": scores[kept]}))
-                if scores.shape[1] == k:
-                    least[open_] = np.maximum(least[open_], scores[:, -1])
-        return pd.concat(found)
+                best = best_of_block(ids, _scores(vectors[open_], [own[i] for i in open_], ids, artists), k)
+                top_ids[open_], top[open_] = best_of_both((top_ids[open_], top[open_]), best, k)
+                least[open_] = np.fmax(least[open_], top[open_, -1])
+            kept = ~(top < least[:, None]) & (top != -np.inf)
+            found.append(pd.DataFrame({"user_id": part["id"].to_numpy()[np.nonzero(kept)[0]], "artist_id": top_ids[kept], "score": top[kept]}))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "artist_id": [], "score": []})
 
     schema = "user_id INT, artist_id INT, score DOUBLE"
     return wanted.groupBy("chunk", "part").cogroup(sent.groupBy("chunk", "part")).applyInPandas(score, schema)

@@ -45,6 +45,14 @@ def test_short_vectors_are_skipped(spark):
     assert 0.8 < share < 1
 
 
+def test_a_task_keeps_only_the_best_of_all_its_blocks(spark):
+    # every artist scores the same, so no block can be skipped
+    users, artists = ([(i, [1.0]) for i in ids] for ids in (range(20), range(400)))
+    blocks = top_k.artist_blocks(spark.createDataFrame(artists, FACTORS), 40)
+    first = top_k._first_block(spark.createDataFrame(users, FACTORS), blocks, 3, None)
+    assert top_k._other_blocks(first, blocks, 3, None).count() <= 20 * 3
+
+
 def test_tables_without_rows(spark):
     none, one = spark.createDataFrame([], FACTORS), spark.createDataFrame([(1, [1.0])], FACTORS)
     assert top_k_all_users(none, one).count() == top_k_all_users(one, none).count() == 0
