@@ -113,3 +113,10 @@ def test_pairs_of_one_busy_user_are_spread_over_tasks(spark, monkeypatch):
     assert len({r["task"] for r in rows if r["user_id"] == 1}) > 10
     found = Counter(str(tuple(r)[:3]) for r in rows)
     assert found == Counter(str((u, p, n)) for u, p in pos for v, n in neg if u == v)
+
+
+def test_tables_with_a_row_per_user_are_not_broadcast(spark):
+    scores = spark.createDataFrame([(u, float(s)) for u in range(5) for s in range(4)], "user_id INT, score DOUBLE")
+    per_user = user_auc(scores, scores)
+    assert "Broadcast" not in per_user._jdf.queryExecution().executedPlan().toString()
+    assert {r["n_correct"] for r in per_user.collect()} == {6}
