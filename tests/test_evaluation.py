@@ -118,5 +118,6 @@ def test_pairs_of_one_busy_user_are_spread_over_tasks(spark, monkeypatch):
 def test_tables_with_a_row_per_user_are_not_broadcast(spark):
     scores = spark.createDataFrame([(u, float(s)) for u in range(5) for s in range(4)], "user_id INT, score DOUBLE")
     per_user = user_auc(scores, scores)
-    assert "Broadcast" not in per_user._jdf.queryExecution().executedPlan().toString()
     assert {r["n_correct"] for r in per_user.collect()} == {6}
+    # Spark may choose a broadcast while the query runs, so the plan is read afterwards.
+    assert "Broadcast" not in per_user._jdf.queryExecution().executedPlan().toString()
