@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from encore.operators.aliases import canonicalize_plays, resolve_aliases
 from encore.operators.evaluation import user_auc
 from encore.operators.sampling import sample_negatives
-from encore.operators.split import split_plays
+from encore.operators.split import split_plays, stored_split
 
 ids = st.integers(1, 12)
 plays_st = st.lists(st.tuples(ids, ids, st.integers(-3, 50)), min_size=1, max_size=40)
@@ -81,3 +81,13 @@ def test_split_fraction_within_tolerance(spark, sf001):
     groups = [(sum(r["n"] for r in rows), sum(r["v"] for r in rows))] + [(r["n"], r["v"]) for r in rows if r["n"] >= 10000]
     for n, v in groups:
         assert abs(v - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
+
+
+def test_stored_split_keeps_every_row_and_is_sorted(spark):
+    rows = [(u * 7 % 5, u * 3 % 4, 1, "f", u) for u in range(40)] * 2
+    tagged = split_plays(spark.createDataFrame(rows, "user_id INT, artist_id INT, play_count INT, file_name STRING, line_no INT").coalesce(2), 0.3)
+    stored = stored_split(tagged)
+    key = lambda r: (r["side"], r["user_id"], r["artist_id"])
+    parts = stored.rdd.glom().collect()
+    assert all([key(r) for r in part] == sorted(key(r) for r in part) for part in parts)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, tagged.select(stored.columns).collect()))
