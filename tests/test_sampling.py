@@ -103,3 +103,16 @@ def test_kept_tables_are_not_sent_through_the_driver(spark, monkeypatch):
     held = spark.range(200).selectExpr("cast(id % 20 as int) as user_id", "cast(id as int) as artist_id")
     assert sample_negatives(held, held.select("artist_id")).count() == 200
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_only_bucket_offsets_are_broadcast(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # the side is then not left to the sizes that Spark sees
+    try:
+        indexed = dense_index(spark.range(5_000).select((F.col("id") * 300).cast("int").alias("artist_id")), "artist_id")
+        assert [r["idx"] for r in sorted(indexed.collect())] == list(range(5_000))
+        plan = indexed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BuildRight" in plan and "BuildLeft" not in plan
